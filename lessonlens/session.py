@@ -43,15 +43,20 @@ def apply_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
+    found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if found:
+        spark.sparkContext.setCheckpointDir(found)
+    return found
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Raises when the session names none: writing job state to a folder only one machine
     sees would break as soon as an executor is lost.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.sparkContext.getCheckpointDir() or _conf_checkpoint_dir(spark)
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
@@ -60,10 +65,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.sparkContext.getCheckpointDir() or _conf_checkpoint_dir(spark)
     if not found:
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_dir(spark)
 
 
