@@ -94,3 +94,20 @@ def catalog_export_rows(snapshots: DataFrame, day: DateLike) -> DataFrame:
     """Distinct eligible ``(course_id, term_id, subject, updated_at)`` of one snapshot day."""
     return (snapshots.where(F.col("day") == F.lit(as_date(day))).where(is_eligible())
             .select("course_id", "term_id", "subject", "updated_at").distinct())
+
+
+# Declared column types of the exported catalog table.
+EXPORT_COLUMN_TYPES = "course_id BIGINT, term_id INT, subject VARCHAR(200), updated_at TIMESTAMP"
+
+
+def catalog_database_export(spark: SparkSession, data_dir: str, conn, table: str = "eligible_catalog",
+                            day: DateLike = "2017-07-04") -> DataFrame:
+    """Write one snapshot day's eligible catalog to a database table; read it back.
+
+    ``conn`` is a ``sources.database.Connection``. The table is created with declared
+    column types and replaced on every run.
+    """
+    from lessonlens.sources.database import read_table_back, write_database
+    rows = catalog_export_rows(read_table(spark, data_dir, "course_snapshot"), day)
+    write_database(rows, conn, table, EXPORT_COLUMN_TYPES)
+    return read_table_back(spark, conn, table)
