@@ -7,6 +7,7 @@ fall back to a machine-local folder on their own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,10 +54,17 @@ def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing job state to a folder only one machine
-    sees would break as soon as an executor is lost.
+    A local session without one gets a folder of its own. A cluster session raises:
+    writing job state to a folder only one machine sees would break as soon as an
+    executor is lost.
     """
     found = spark.sparkContext.getCheckpointDir() or _conf_checkpoint_dir(spark)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A local session is one machine, so a folder of its own is shared by all of its
+        # executors; clusters must name a shared folder.
+        found = tempfile.mkdtemp(prefix="lessonlens-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")

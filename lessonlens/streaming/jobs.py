@@ -106,10 +106,10 @@ def usage_report_daily_stream(spark: SparkSession, data_dir: str, work: str | No
                               catalog_day: DateLike = STREAM_CATALOG_DAY) -> DataFrame:
     """The daily usage report, kept current from the viewing stream against one catalog.
 
-    The report of every day from ``start`` to ``end`` is first written from the catalog
-    alone. Each micro-batch then stages its viewing rows under its own batch folder
-    (partitioned by load day) and recomputes only the days it touched, from all rows
-    staged for those days, replacing those days' report partitions. A late row thus
+    Each micro-batch stages its viewing rows under its own batch folder (partitioned by
+    load day). The first batch then writes the report of every day from ``start`` to
+    ``end``; later batches recompute only the days they touched, from all rows staged
+    for those days, replacing those days' report partitions. A late row thus
     updates its own load day however late it arrives, and a replayed batch rewrites the
     same files.
     """
@@ -127,15 +127,18 @@ def usage_report_daily_stream(spark: SparkSession, data_dir: str, work: str | No
     def write_report(report: DataFrame) -> None:
         report.write.mode("overwrite").partitionBy("report_date").parquet(report_path)
 
-    if not _exists(spark, report_path):
-        empty = spark.createDataFrame([], activity_schema)
-        write_report(usage_report(snapshots, empty, periods_for(days_in(first, last))))
+    every_day = days_in(first, last)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{staged_path}/batch_id={batch_id}"
         batch.select("day", "course_id", "uid", "lesson_id", "duration") \
             .write.mode("overwrite").partitionBy("day").parquet(folder)
-        touched = [r[0] for r in spark.read.parquet(folder).select("day").distinct().collect()]
+        # The first batch writes every day (most have only catalog rows); later batches
+        # rewrite only the days they touched.
+        if _exists(spark, report_path):
+            touched = [r[0] for r in spark.read.parquet(folder).select("day").distinct().collect()]
+        else:
+            touched = every_day
         periods = periods_for(touched)
         if not periods:
             return
@@ -145,6 +148,9 @@ def usage_report_daily_stream(spark: SparkSession, data_dir: str, work: str | No
 
     activity = stream_table(spark, data_dir, "course_activity")
     run_available(activity, f"{work}/checkpoint", on_batch, output_mode="append")
+    if not _exists(spark, report_path):  # no viewing record has arrived yet
+        empty = spark.createDataFrame([], activity_schema)
+        write_report(usage_report(snapshots, empty, periods_for(every_day)))
     return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
 
 
