@@ -1,9 +1,9 @@
-"""Nearest-neighbour search of embedding vectors against a reference set.
+"""Nearest-neighbour search of embedding vectors against a known set.
 
 Exact search streams the probe rows through ``mapInPandas`` and compares each Arrow batch
-with the reference matrix in NumPy, so no pair of rows is ever materialised as a Spark
-row. The reference is broadcast only after its row count is checked against
-``max_broadcast_rows``; a larger reference is cut into hash chunks of at most that size,
+with the matrix of known vectors in NumPy, so no pair of rows is ever materialised as a
+Spark row. The known vectors are broadcast only after their count is checked against
+``max_broadcast_rows``; a larger known set is cut into hash chunks of at most that size,
 each chunk searched in its own pass, and the per-chunk winners reduced with one
 ``min(struct(distance, id))`` aggregation. Approximate search uses MLlib's bucketed random
 projection LSH, which joins on hash buckets and then keeps only pairs whose exact distance
@@ -26,8 +26,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 PROBE_BLOCK = 64
 
 
-def _reference_matrix(reference: DataFrame, id_col: str, vec_col: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = reference.where(F.col(vec_col).isNotNull()).select(id_col, vec_col).collect()
+def _known_matrix(known: DataFrame, id_col: str, vec_col: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = known.where(F.col(vec_col).isNotNull()).select(id_col, vec_col).collect()
     rows.sort(key=lambda r: r[0])
     ids = np.array([r[0] for r in rows], dtype=np.int64)
     dim = len(rows[0][1]) if rows else 0
@@ -61,14 +61,14 @@ def _nearest_batches(broadcast, keys: list[str], vec_col: str):
     return search
 
 
-def nearest_reference(probes: DataFrame, keys: list[str], vec_col: str, reference: DataFrame,
-                      ref_id: str, ref_vec: str, max_broadcast_rows: int = 200_000) -> DataFrame:
-    """For every probe row: the closest reference id (smallest on ties) and its distance.
+def nearest_known(probes: DataFrame, keys: list[str], vec_col: str, known: DataFrame,
+                  known_id: str, known_vec: str, max_broadcast_rows: int = 200_000) -> DataFrame:
+    """For every probe row: the closest known id (smallest on ties) and its distance.
 
     Probes with a null vector get null id and distance.
     """
     spark = probes.sparkSession
-    total = reference.where(F.col(ref_vec).isNotNull()).count()
+    total = known.where(F.col(known_vec).isNotNull()).count()
     chunks = max(1, math.ceil(total / max_broadcast_rows))
     key_fields = [f for f in probes.schema.fields if f.name in keys]
     schema = StructType(key_fields + [StructField("nearest_id", LongType()),
@@ -76,9 +76,9 @@ def nearest_reference(probes: DataFrame, keys: list[str], vec_col: str, referenc
     source = probes.select(*keys, vec_col)
     parts = []
     for i in range(chunks):
-        part = reference if chunks == 1 else \
-            reference.where(F.pmod(F.xxhash64(ref_id), F.lit(chunks)) == i)
-        handle = spark.sparkContext.broadcast(_reference_matrix(part, ref_id, ref_vec))
+        part = known if chunks == 1 else \
+            known.where(F.pmod(F.xxhash64(known_id), F.lit(chunks)) == i)
+        handle = spark.sparkContext.broadcast(_known_matrix(part, known_id, known_vec))
         parts.append(source.mapInPandas(_nearest_batches(handle, keys, vec_col), schema))
     if len(parts) == 1:
         return parts[0]
@@ -96,22 +96,22 @@ def euclidean(a: F.Column, b: F.Column) -> F.Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
 
 
-def approx_matches(probes: DataFrame, keys: list[str], vec_col: str, reference: DataFrame,
-                   ref_id: str, ref_vec: str, threshold: float, bucket_length: float = 2.0,
+def approx_matches(probes: DataFrame, keys: list[str], vec_col: str, known: DataFrame,
+                   known_id: str, known_vec: str, threshold: float, bucket_length: float = 2.0,
                    tables: int = 4, seed: int = 0) -> DataFrame:
-    """Pairs (probe keys, reference id, distance) within ``threshold``, found through LSH.
+    """Pairs (probe keys, known id, distance) within ``threshold``, found through LSH.
 
     Every reported pair is a true match with its exact distance; a few true matches may
     be missed (more hash tables miss fewer).
     """
     left = (probes.where(F.col(vec_col).isNotNull())
             .select(*keys, array_to_vector(vec_col).alias("features")))
-    right = (reference.where(F.col(ref_vec).isNotNull())
-             .select(ref_id, array_to_vector(ref_vec).alias("features")))
+    right = (known.where(F.col(known_vec).isNotNull())
+             .select(known_id, array_to_vector(known_vec).alias("features")))
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
                                       bucketLength=bucket_length, numHashTables=tables, seed=seed)
     model = lsh.fit(right)
     pairs = model.approxSimilarityJoin(left, right, threshold, distCol="distance")
     return (pairs.select(*[F.col(f"datasetA.{k}").alias(k) for k in keys],
-                         F.col(f"datasetB.{ref_id}").alias(ref_id), "distance")
-            .dropDuplicates(keys + [ref_id]))
+                         F.col(f"datasetB.{known_id}").alias(known_id), "distance")
+            .dropDuplicates(keys + [known_id]))

@@ -3,7 +3,7 @@
 A face matches when its nearest enrolled encoding lies within a Euclidean distance of
 0.6 (the usual threshold for 128-value face encodings). The exact job finds every
 face's nearest enrolled person; the approximate job reports matching pairs through
-locality-sensitive hashing, for reference sets too large to compare with every face.
+locality-sensitive hashing, for known sets too large to compare with every face.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.operators.vectors import approx_matches, nearest_reference
+from lessonlens.operators.vectors import approx_matches, nearest_known
 from lessonlens.sources.tables import read_table
 
 MATCH_THRESHOLD = 0.6
@@ -21,7 +21,7 @@ FACE_KEY = ["image_id", "face_pos"]
 def match_faces(faces: DataFrame, enrolled: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """One row per distinct face: nearest enrolled person if within ``threshold``."""
     distinct_faces = faces.dropDuplicates(FACE_KEY)
-    nearest = nearest_reference(distinct_faces, FACE_KEY, "embedding", enrolled, "person_id", "embedding")
+    nearest = nearest_known(distinct_faces, FACE_KEY, "embedding", enrolled, "person_id", "embedding")
     matched = F.coalesce(F.col("distance") <= F.lit(threshold), F.lit(False))
     return nearest.select(*FACE_KEY,
                           F.when(matched, F.col("nearest_id")).alias("person_id"),

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from lessonlens.operators.vectors import nearest_reference
+from lessonlens.operators.vectors import nearest_known
 from lessonlens.plans import faces
 from lessonlens.sources.tables import read_table
 
@@ -25,9 +25,9 @@ def test_chunked_search_equals_single_broadcast(spark, sf_dir):
     probes = read_table(spark, sf_dir, "face_encodings").dropDuplicates(["image_id", "face_pos"])
     enrolled = read_table(spark, sf_dir, "enrolled_faces")
     args = (probes, ["image_id", "face_pos"], "embedding", enrolled, "person_id", "embedding")
-    whole = {(r.image_id, r.face_pos): (r.nearest_id, r.distance) for r in nearest_reference(*args).collect()}
+    whole = {(r.image_id, r.face_pos): (r.nearest_id, r.distance) for r in nearest_known(*args).collect()}
     chunked = {(r.image_id, r.face_pos): (r.nearest_id, r.distance)
-               for r in nearest_reference(*args, max_broadcast_rows=37).collect()}
+               for r in nearest_known(*args, max_broadcast_rows=37).collect()}
     assert whole.keys() == chunked.keys()
     for k, (pid, dist) in whole.items():
         assert chunked[k][0] == pid
