@@ -23,12 +23,33 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Sizing for large clusters: start with many shuffle partitions and let adaptive execution
+# coalesce them towards the advisory size, so one course holding a large share of the
+# viewing rows is split by the skew-join rule rather than spilling one task. Scans cut
+# Parquet into 256 MB splits. Broadcasts decided at run time stay under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "lessonlens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``cluster`` adds the sizing of ``CLUSTER_CONF`` for large inputs.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
+    settings = dict(RECOMMENDED_CONF)
+    if cluster:
+        settings.update(CLUSTER_CONF)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions is not None:
