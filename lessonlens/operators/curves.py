@@ -71,7 +71,7 @@ def _solve_batches(keys: list[str]):
     return solve
 
 
-def evaluate(fit_cols_prefix: str = "") -> Column:
+def evaluate() -> Column:
     """The fitted polynomial at column ``score`` (Horner's rule on the scaled abscissa)."""
     u = (F.col("score") - F.col("center")) / F.col("half_width")
     value = F.col("c3")

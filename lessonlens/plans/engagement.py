@@ -52,6 +52,22 @@ def engagement_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density(read_table(spark, data_dir, "engagement"))
 
 
+def never_started_density(engagement: DataFrame, lesson_width: float = 1,
+                          duration_width: float = 300) -> DataFrame:
+    """Rows of the never-started cohort per (lessons, duration) bin; its gap is the marker."""
+    never = cohorts(engagement).where(F.col("cohort") == NEVER)
+    return (never.select(
+                F.floor(F.col("lessons") / F.lit(lesson_width)).cast("bigint").alias("lesson_bin"),
+                F.floor(F.col("duration") / F.lit(duration_width)).cast("bigint").alias("duration_bin"))
+            .groupBy("lesson_bin", "duration_bin")
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
+def engagement_density_never(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much users who never started a lesson still watch, as binned counts."""
+    return never_started_density(read_table(spark, data_dir, "engagement"))
+
+
 def cohort_correlation(engagement: DataFrame) -> DataFrame:
     """Per cohort: rows, Pearson correlation of lessons and duration, and its p-value."""
     rows = cohorts(engagement).where(F.col("lessons").isNotNull())

@@ -36,6 +36,24 @@ def ratings_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_users(snapshot(spark, data_dir))
 
 
+def teacher_summary(ratings: DataFrame) -> DataFrame:
+    """Per teacher: rows, distinct raters, rows with a value and mean completion.
+
+    Distinct raters are counted through a (teacher, user) shuffle, so a teacher rated by
+    a large share of all users is spread over many tasks.
+    """
+    return ratings.groupBy("teacher_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("uid").alias("raters"),
+        F.count("completion").alias("rated"),
+        F.avg("completion").alias("mean_completion"))
+
+
+def teacher_completion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each teacher's courses are completed in the latest ratings snapshot."""
+    return teacher_summary(snapshot(spark, data_dir))
+
+
 def row_at(df: DataFrame, order: list, position: int) -> DataFrame:
     """The row at 0-based ``position`` in ``order``; Spark keeps only the top rows per task."""
     return df.orderBy(*order).offset(position).limit(1)

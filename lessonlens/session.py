@@ -59,12 +59,6 @@ def build_session(master: str = "local[*]", app_name: str = "lessonlens",
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the session settings that change results (time zone, overwrite mode)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
     found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if found:
@@ -92,13 +86,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    found = spark.sparkContext.getCheckpointDir() or _conf_checkpoint_dir(spark)
-    if not found:
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_dir(spark)
-
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under the shared folder for one run of a job."""

@@ -61,7 +61,7 @@ def batch_log(path: str, partition_by: list[str] | None = None) -> Callable[[Dat
     return write
 
 
-def read_log(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """All batches of a log with their ``batch_id``; empty if no batch ran yet."""
     try:
         return spark.read.option("basePath", path).parquet(path)
@@ -74,7 +74,7 @@ def read_log(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
                   schema: str) -> DataFrame:
     """Each key's values from the highest batch that updated it."""
-    log = read_log(spark, path, keys + values)
+    log = read_log(spark, path)
     if log is None:
         return spark.createDataFrame([], schema)
     newest = F.max_by(F.struct(*values), F.col("batch_id"))

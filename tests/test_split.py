@@ -47,3 +47,16 @@ def test_scaling_and_ranges(spark):
     assert all(r.c == 0.0 for r in scaled.values())  # a constant column scales to 0
     ranges = {r.feature: tuple(r)[1:] for r in ranges_long(df, ["a", "c", "d"]).collect()}
     assert ranges == {"a": (1, 3, 2), "c": (5, 5, 0), "d": (2, 10, 8)}
+
+
+def test_complement_keeps_rows_without_chosen_keys(spark):
+    from lessonlens.operators.split import complement
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k int, v string")
+    chosen = spark.createDataFrame([(2,), (2,), (9,)], "k int")
+    assert sorted(tuple(r) for r in complement(rows, chosen, ["k"]).collect()) == [(1, "a"), (3, "d")]
+
+
+def test_powers(spark):
+    from lessonlens.operators.curves import powers
+    row = spark.createDataFrame([(2.0,)], "x double").select(powers(F.col("x"), 3).alias("p")).first()
+    assert row.p == [1.0, 2.0, 4.0, 8.0]
