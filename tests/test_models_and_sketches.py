@@ -69,3 +69,19 @@ def test_day_preview_is_a_sub_multiset(spark, sf_dir):
     assert len(rows) == min(10, day.count())
     preview = spark.createDataFrame(rows, day.schema)
     assert preview.exceptAll(day).count() == 0
+
+
+def test_approx_weekly_viewers_within_five_percent(spark, sf_dir):
+    from lessonlens.plans.calendars import covered_days, weekly_periods
+    from lessonlens.plans.catalog import eligible_courses
+    periods = weekly_periods("2017-01-01", "2017-07-05")
+    catalog = eligible_courses(read_table(spark, sf_dir, "course_snapshot")
+                               .where("day = DATE'2017-07-04'")).select("course_id", "grade").distinct()
+    days = covered_days(spark, periods)
+    exact = {(r.report_date, r.grade): r.n for r in
+             read_table(spark, sf_dir, "course_activity").join(days, "day").join(catalog, "course_id")
+             .groupBy("report_date", "grade").agg(F.count_distinct("uid").alias("n")).collect()}
+    got = activity.approx_weekly_viewers(spark, sf_dir).collect()
+    assert {(r.report_date, r.grade) for r in got} == set(exact)
+    for r in got:
+        assert abs(r.approx_users - exact[(r.report_date, r.grade)]) <= 0.05 * exact[(r.report_date, r.grade)]
