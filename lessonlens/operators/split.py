@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 
 def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 0, bits: int = 12,
-                flag_col: str = "is_train") -> DataFrame:
-    """All rows of ``df`` with ``flag_col`` true on exactly ``floor(fraction * n)`` of them."""
+                flag_col: str = "is_train", chunk_rows: int = 1_000_000) -> DataFrame:
+    """All rows of ``df`` with ``flag_col`` true on exactly ``floor(fraction * n)`` of them.
+
+    A row repeated more than ``chunk_rows`` times is expanded back in chunks of that size,
+    spread over tasks, so no single task regenerates all copies of a hot row.
+    """
     cols = df.columns
     groups = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
               .withColumn("_h", F.xxhash64(F.lit(seed), *cols))
@@ -37,8 +41,19 @@ def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 0, bits: int =
     ranked = (groups.join(F.broadcast(buckets), "_bucket")
               .withColumn("_before", F.col("_offset") + F.sum("_copies").over(within) - F.col("_copies")))
     train_copies = F.least(F.greatest(F.col("_cutoff") - F.col("_before"), F.lit(0)), F.col("_copies"))
-    return (ranked.withColumn("_train", train_copies)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    ranked = ranked.withColumn("_train", train_copies)
+    cold = ranked.where(F.col("_copies") <= chunk_rows).withColumn("_first", F.lit(1).cast("bigint")) \
+        .withColumn("_last", F.col("_copies"))
+    size = F.lit(chunk_rows).cast("bigint")
+    hot = (ranked.where(F.col("_copies") > chunk_rows)
+           .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      F.floor((F.col("_copies") - 1) / size))))
+           .withColumn("_first", F.col("_chunk") * size + 1)
+           .withColumn("_last", F.least((F.col("_chunk") + 1) * size, F.col("_copies")))
+           .repartition(F.col("_h"), F.col("_chunk"))
+           .drop("_chunk"))
+    return (cold.unionByName(hot)
+            .withColumn("_copy", F.explode(F.sequence(F.col("_first"), F.col("_last"))))
             .select(*cols, (F.col("_copy") <= F.col("_train")).alias(flag_col)))
 
 

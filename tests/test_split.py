@@ -22,6 +22,16 @@ def test_split_is_exact_and_whole(spark):
     assert _rows(out.drop("is_train")) == _rows(df)
 
 
+def test_hot_rows_expanded_in_chunks_give_the_same_split(spark):
+    base = spark.range(300).select((F.col("id") % 50).alias("a"))
+    hot = spark.range(95).select(F.lit(7).cast("bigint").alias("a"))
+    df = base.unionByName(hot)
+    whole = _rows(exact_split(df, 0.8, seed=2))
+    chunked = _rows(exact_split(df, 0.8, seed=2, chunk_rows=4))
+    assert chunked == whole
+    assert sum(1 for r in chunked if r[1]) == math.floor(0.8 * 395)
+
+
 def test_split_does_not_depend_on_partitioning(spark):
     df = spark.range(2000).select((F.col("id") * 7 % 1999).alias("k"))
     one = _rows(exact_split(df.repartition(1), 0.8, seed=3))
