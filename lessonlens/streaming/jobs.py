@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.columns import f_measure, is_late, late_days
 from lessonlens.plans.applog import tokens
-from lessonlens.plans.calendars import Period, days_in
-from lessonlens.plans.usage import HISTORY_START, REPORT_COLUMNS, usage_report
+from lessonlens.plans.calendars import Period, days_in, weekly_periods
+from lessonlens.plans.usage import HISTORY_START, REPORT_COLUMNS, RUN_DATE, usage_report
 from lessonlens.sources.tables import DateLike, as_date, read_table
 from lessonlens.streaming.runner import (batch_log, job_folder, latest_by_key, run_available,
                                          stream_table)
@@ -101,59 +101,70 @@ def recommender_scorecard_stream(spark: SparkSession, data_dir: str, work: str |
 STREAM_CATALOG_DAY = "2017-07-04"
 
 
-def usage_report_daily_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                              start: DateLike = HISTORY_START, end: DateLike = STREAM_CATALOG_DAY,
-                              catalog_day: DateLike = STREAM_CATALOG_DAY) -> DataFrame:
-    """The daily usage report, kept current from the viewing stream against one catalog.
+def usage_report_stream(spark: SparkSession, data_dir: str, periods: list[Period], work: str,
+                        subject_once: bool = False) -> DataFrame:
+    """The usage report of ``periods``, kept current from the viewing stream.
 
     Each micro-batch stages its viewing rows under its own batch folder (partitioned by
-    load day). The first batch then writes the report of every day from ``start`` to
-    ``end``; later batches recompute only the days they touched, from all rows staged
-    for those days, replacing those days' report partitions. A late row thus
-    updates its own load day however late it arrives, and a replayed batch rewrites the
-    same files.
+    load day). The first batch then writes the report of every period (most periods
+    have catalog rows even without viewing); later batches recompute only the periods
+    covering a day they touched, from all rows staged for those periods' days, and
+    replace those periods' report partitions. A late row thus updates its own period
+    however late it arrives, and a replayed batch rewrites the same files.
     """
-    work = job_folder(spark, "usage-daily-stream", work)
     report_path, staged_path = f"{work}/report", f"{work}/staged"
-    snapshot_day = as_date(catalog_day)
-    first, last = as_date(start), as_date(end)
     snapshots = read_table(spark, data_dir, "course_snapshot")
     activity_schema = read_table(spark, data_dir, "course_activity").schema
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
-    def periods_for(days: list[dt.date]) -> list[Period]:
-        return [Period(d, d, d, snapshot_day) for d in sorted(days) if first <= d <= last]
-
-    def write_report(report: DataFrame) -> None:
+    def write_report(chosen: list[Period], activity: DataFrame) -> None:
+        report = usage_report(snapshots, activity, chosen, subject_once=subject_once)
         report.write.mode("overwrite").partitionBy("report_date").parquet(report_path)
 
-    every_day = days_in(first, last)
+    def covering(days: set[dt.date]) -> list[Period]:
+        return [p for p in periods if any(p.period_start <= d <= p.period_end for d in days)]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{staged_path}/batch_id={batch_id}"
         batch.select("day", "course_id", "uid", "lesson_id", "duration") \
             .write.mode("overwrite").partitionBy("day").parquet(folder)
-        # The first batch writes every day (most have only catalog rows); later batches
-        # rewrite only the days they touched.
         if _exists(spark, report_path):
-            touched = [r[0] for r in spark.read.parquet(folder).select("day").distinct().collect()]
+            touched = {r[0] for r in spark.read.parquet(folder).select("day").distinct().collect()}
+            chosen = covering(touched)
         else:
-            touched = every_day
-        periods = periods_for(touched)
-        if not periods:
+            chosen = list(periods)
+        if not chosen:
             return
+        needed = sorted({d for p in chosen for d in days_in(p.period_start, p.period_end)})
         staged = (spark.read.option("basePath", staged_path).parquet(staged_path)
-                  .where(F.col("day").isin([p.report_date for p in periods])))
-        write_report(usage_report(snapshots, staged, periods))
+                  .where(F.col("day").isin(needed)))
+        write_report(chosen, staged)
 
     activity = stream_table(spark, data_dir, "course_activity")
     run_available(activity, f"{work}/checkpoint", on_batch, output_mode="append")
     if not _exists(spark, report_path):  # no viewing record has arrived yet
-        empty = spark.createDataFrame([], activity_schema)
-        write_report(usage_report(snapshots, empty, periods_for(every_day)))
+        write_report(list(periods), spark.createDataFrame([], activity_schema))
     return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
 
 
+def usage_report_daily_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                              start: DateLike = HISTORY_START, end: DateLike = STREAM_CATALOG_DAY,
+                              catalog_day: DateLike = STREAM_CATALOG_DAY) -> DataFrame:
+    """The daily usage report of ``start`` to ``end`` against one catalog, from the stream."""
+    work = job_folder(spark, "usage-daily-stream", work)
+    snapshot_day = as_date(catalog_day)
+    periods = [Period(d, d, d, snapshot_day) for d in days_in(start, end)]
+    return usage_report_stream(spark, data_dir, periods, work)
+
+
+def usage_report_weekly_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                               run_date: DateLike = RUN_DATE, start: DateLike = HISTORY_START) -> DataFrame:
+    """The weekly usage report (7-day windows ending the day before ``run_date``), from the
+    stream: a late row updates the one window holding its load day."""
+    work = job_folder(spark, "usage-weekly-stream", work)
+    return usage_report_stream(spark, data_dir, weekly_periods(start, run_date), work)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet output has been written at ``path``."""
     try:

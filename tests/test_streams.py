@@ -68,3 +68,20 @@ def test_course_totals_stream_resumes(spark, sf_dir, arriving, tmp_path):
         F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("seconds"),
         F.max("day").alias("last_day"))
     assert _rows(got) == _rows(expected)
+
+
+def test_weekly_usage_stream_resumes(spark, sf_dir, arriving, tmp_path):
+    root, land = arriving
+    work = str(tmp_path / "work")
+    land("course_snapshot", True)
+    land("course_snapshot", False)
+    land("course_activity", True)
+    jobs.usage_report_weekly_stream(spark, root, work)
+    land("course_activity", False)
+    got = jobs.usage_report_weekly_stream(spark, root, work)
+    from lessonlens.plans.calendars import weekly_periods
+    expected = usage.usage_report(read_table(spark, sf_dir, "course_snapshot"),
+                                  read_table(spark, sf_dir, "course_activity"),
+                                  weekly_periods("2017-01-01", "2017-07-05"))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
