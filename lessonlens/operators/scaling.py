@@ -27,18 +27,29 @@ def ranges_long(df: DataFrame, cols: list[str], name_col: str = "feature") -> Da
             .withColumn("value_range", F.col("max_value") - F.col("min_value")))
 
 
-def min_max_scale(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace each column by ``(x - min) / (max - min)`` over all rows, as a double.
+def fitted_ranges(df: DataFrame, cols: list[str]) -> dict:
+    """``{min_<c>: ..., max_<c>: ...}`` over all rows: one aggregation, one row back."""
+    return column_ranges(df, cols).first().asDict()
 
-    A constant column (``min == max``) becomes 0 in every row, not NaN.
+
+def apply_ranges(df: DataFrame, cols: list[str], ranges: dict) -> DataFrame:
+    """Scale each column by fitted ranges as ``(x - min) / (max - min)``, a double.
+
+    A column that was constant when fitted (``min == max``) becomes 0.
     """
-    ranges = column_ranges(df, cols).first().asDict()
     scaled = {}
     for c in cols:
         lo, hi = ranges[f"min_{c}"], ranges[f"max_{c}"]
         if lo is None or hi is None or hi == lo:
             scaled[c] = F.when(F.col(c).isNotNull(), F.lit(0.0))
             continue
-        value = (F.col(c) - F.lit(lo)).cast("double") / F.lit(float(hi - lo))
-        scaled[c] = value
+        scaled[c] = (F.col(c) - F.lit(lo)).cast("double") / F.lit(float(hi - lo))
     return df.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in df.columns])
+
+
+def min_max_scale(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace each column by ``(x - min) / (max - min)`` over all rows, as a double.
+
+    A constant column (``min == max``) becomes 0 in every row, not NaN.
+    """
+    return apply_ranges(df, cols, fitted_ranges(df, cols))

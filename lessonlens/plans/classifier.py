@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.operators.scaling import min_max_scale, ranges_long
+from lessonlens.operators.scaling import apply_ranges, fitted_ranges, min_max_scale, ranges_long
 from lessonlens.operators.split import exact_split
 from lessonlens.session import work_path
 from lessonlens.sources.tables import read_table
@@ -74,6 +74,11 @@ def assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
+def feature_ranges(spark: SparkSession, data_dir: str) -> dict:
+    """Minimum and maximum of every feature over all exported users."""
+    return fitted_ranges(user_features(spark, data_dir), FEATURES)
+
+
 def prepared_rows(spark: SparkSession, data_dir: str, params: BoostingParams) -> DataFrame:
     """Scaled, assembled feature rows with the split flag and a double label."""
     scaled = min_max_scale(user_features(spark, data_dir), FEATURES)
@@ -117,10 +122,6 @@ def user_card_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double")
 
 
-def _probability(df: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability"))[1]
-
-
 def user_card_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes and the share of test rows predicted correctly."""
     params = BoostingParams()
@@ -134,14 +135,23 @@ def user_card_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.avg(F.when(~F.col("is_train"), correct)), F.lit(0.0)).alias("accuracy"))
 
 
+def score_users(model: GBTClassificationModel, users: DataFrame, ranges: dict) -> DataFrame:
+    """uid, label, probability of a card and predicted class of parsed export rows.
+
+    ``ranges`` are the scaling ranges the model was trained with; works on streams too.
+    """
+    rows = assembled(apply_ranges(feature_table(users), FEATURES, ranges))
+    p = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(
+        "uid", LABEL, p.alias("probability"),
+        F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+
+
 def user_card_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported user with the probability of holding a card and the predicted class."""
-    params = BoostingParams()
-    model = card_model(spark, data_dir, params)
-    scored = model.transform(prepared_rows(spark, data_dir, params))
-    p = vector_to_array(F.col("probability"))[1]
-    return scored.select("uid", LABEL, p.alias("probability"),
-                         F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+    model = card_model(spark, data_dir, BoostingParams())
+    users = parse_user_export(read_table(spark, data_dir, "user_export"))
+    return score_users(model, users, feature_ranges(spark, data_dir))
 
 
 def round_margins(model: GBTClassificationModel, df: DataFrame) -> DataFrame:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.columns import f_measure, is_late, late_days
 from lessonlens.plans.applog import tokens
+from lessonlens.plans.classifier import card_model, feature_ranges, score_users
 from lessonlens.plans.calendars import Period, days_in, weekly_periods
 from lessonlens.plans.usage import HISTORY_START, REPORT_COLUMNS, RUN_DATE, usage_report
 from lessonlens.sources.tables import DateLike, as_date, read_table
-from lessonlens.streaming.runner import (batch_log, job_folder, latest_by_key, run_available,
+from lessonlens.sources.text import parse_user_export
+from lessonlens.streaming.runner import (batch_log, job_folder, latest_by_key, read_log, run_available,
                                          stream_table)
 
 
@@ -98,6 +100,23 @@ def recommender_scorecard_stream(spark: SparkSession, data_dir: str, work: str |
         "sce_course_rate", "rec_duration_rate", "sce_duration_rate", "recall_rate", "f_measure")
 
 
+def user_card_scores_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Score exported users with the trained card model as export files arrive.
+
+    The model and its scaling ranges come from the training job over ``data_dir`` (trained
+    once per session); each new line is parsed, scaled with those ranges and scored.
+    Batches append to a per-batch log, so a replayed batch replaces its own rows.
+    """
+    work = job_folder(spark, "card-scores-stream", work)
+    model, ranges = card_model(spark, data_dir), feature_ranges(spark, data_dir)
+    scored = score_users(model, parse_user_export(stream_table(spark, data_dir, "user_export")), ranges)
+    run_available(scored, f"{work}/checkpoint", batch_log(f"{work}/scores"), output_mode="append")
+    log = read_log(spark, f"{work}/scores")
+    if log is None:
+        return spark.createDataFrame([], "uid string, is_card bigint, probability double, prediction int")
+    return log.select("uid", "is_card", "probability", "prediction")
+
+
 STREAM_CATALOG_DAY = "2017-07-04"
 
 

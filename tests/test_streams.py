@@ -85,3 +85,11 @@ def test_weekly_usage_stream_resumes(spark, sf_dir, arriving, tmp_path):
                                   weekly_periods("2017-01-01", "2017-07-05"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_card_scores_stream_equals_batch_scores(spark, sf_dir, tmp_path):
+    from lessonlens.plans import classifier
+    got = jobs.user_card_scores_stream(spark, sf_dir, str(tmp_path / "work"))
+    expected = classifier.user_card_scores(spark, sf_dir)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
