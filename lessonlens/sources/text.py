@@ -64,17 +64,16 @@ def parse_user_export(lines: DataFrame, column: str = "line") -> DataFrame:
     A line without exactly 17 fields, or with a non-integer integer field, fails the job.
     """
     fields = F.col("fields")
-    count_check = F.when(
-        F.size(fields) != len(USER_EXPORT_FIELDS),
-        F.raise_error(F.concat(F.lit("expected 17 fields, got "), F.size(fields).cast("string"))))
+    wrong_count = F.size(fields) != len(USER_EXPORT_FIELDS)
+    count_error = F.raise_error(F.concat(F.lit("expected 17 fields, got "), F.size(fields).cast("string")))
     cols = []
     for i, name in enumerate(USER_EXPORT_FIELDS):
         raw = F.get(fields, i)
         value = F.when(raw == F.lit(NULL_MARKER), F.lit("0")).otherwise(raw)
         if name not in USER_EXPORT_STRINGS:
             value = _checked_integer(value, name)
-        if i == 0:
-            value = F.coalesce(count_check, value) if name in USER_EXPORT_STRINGS else value
+        if i == 0:  # every line passes through the first column's check
+            value = F.when(wrong_count, count_error).otherwise(value)
         cols.append(value.alias(name))
     return user_export_fields(lines, column).select(*cols)
 
@@ -98,13 +97,13 @@ def parse_roster(lines: DataFrame, column: str = "line") -> DataFrame:
     than seven fields, or an age that is not an integer, fails the job.
     """
     fields = F.split(F.col(column), ",", -1)
-    too_short = F.when(F.size(fields) < len(ROSTER_SCHEMA.fields),
-                       F.raise_error(F.concat(F.lit("roster line has too few fields: "), F.col(column))))
+    too_short = F.size(fields) < len(ROSTER_SCHEMA.fields)
+    short_error = F.raise_error(F.concat(F.lit("roster line has too few fields: "), F.col(column)))
     cols = []
     for i, field in enumerate(ROSTER_SCHEMA.fields):
         raw = F.get(fields, i)
-        if i == 0:
-            raw = F.coalesce(too_short.cast("string"), raw)
+        if i == 0:  # every line passes through the first column's check
+            raw = F.when(too_short, short_error).otherwise(raw)
         if isinstance(field.dataType, IntegerType):
             raw = _checked_integer(raw, field.name, "int")
         cols.append(raw.alias(field.name))
