@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.columns import GRADE_LABELS, decode_labels
+from lessonlens.sources.database import Connection, read_table_back, write_database
 from lessonlens.sources.tables import DateLike, as_date, read_table
 
 CATALOG_COLUMNS = ["day", "grade", "subject", "course_id", "updated_day"]
@@ -100,14 +101,13 @@ def catalog_export_rows(snapshots: DataFrame, day: DateLike) -> DataFrame:
 EXPORT_COLUMN_TYPES = "course_id BIGINT, term_id INT, subject VARCHAR(200), updated_at TIMESTAMP"
 
 
-def catalog_database_export(spark: SparkSession, data_dir: str, conn, table: str = "eligible_catalog",
+def catalog_database_export(spark: SparkSession, data_dir: str, conn: Connection,
+                            table: str = "eligible_catalog",
                             day: DateLike = "2017-07-04") -> DataFrame:
     """Write one snapshot day's eligible catalog to a database table; read it back.
 
-    ``conn`` is a ``sources.database.Connection``. The table is created with declared
-    column types and replaced on every run.
+    The table is created with declared column types and replaced on every run.
     """
-    from lessonlens.sources.database import read_table_back, write_database
     rows = catalog_export_rows(read_table(spark, data_dir, "course_snapshot"), day)
     write_database(rows, conn, table, EXPORT_COLUMN_TYPES)
     return read_table_back(spark, conn, table)
