@@ -92,6 +92,24 @@ def boosted_stumps(params: BoostingParams) -> GBTClassifier:
                          lossType="logistic")
 
 
+def sized_for_iteration(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """``df`` cached in about ``rows_per_partition`` rows per partition.
+
+    Boosting runs a few jobs per round over the same data; with many small partitions
+    the per-task cost of each round outweighs the work, so small inputs are merged
+    (without a shuffle) while large inputs keep one partition per ``rows_per_partition``.
+    """
+    cached = df.persist()
+    n = cached.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    if wanted >= cached.rdd.getNumPartitions():
+        return cached
+    merged = cached.coalesce(wanted).persist()
+    merged.count()
+    cached.unpersist()
+    return merged
+
+
 # Models trained in this session, by (data folder, parameters): saved model locations.
 _trained: dict[tuple[str, BoostingParams], str] = {}
 
@@ -103,7 +121,7 @@ def card_model(spark: SparkSession, data_dir: str,
     if key in _trained:
         return GBTClassificationModel.load(_trained[key])
     rows = prepared_rows(spark, data_dir, params)
-    train = rows.where("is_train").select("features", "label").persist()
+    train = sized_for_iteration(rows.where("is_train").select("features", "label"))
     try:
         model = boosted_stumps(params).fit(train)
     finally:
