@@ -3,9 +3,9 @@
 The export is parsed into 13 integer features and the label ``is_card``; features are
 min-max scaled over all users, split exactly 80/20 with a seed, and a boosted-stump model
 (100 depth-1 trees, learning rate 1.0, log loss) is trained on the training rows with
-MLlib. The fitted model is saved under the shared work folder and reused by the scoring,
-accuracy and importance jobs of the same session for the same input, so one training run
-serves all of them.
+MLlib. The fitted model is saved under the shared work folder and, with its scaling
+ranges, reused by the scoring, accuracy and importance jobs of the same session for the
+same input, so one training run serves all of them.
 """
 
 from __future__ import annotations
@@ -74,14 +74,20 @@ def assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
+# Feature ranges computed in this session, by data folder.
+_ranges: dict[str, dict] = {}
+
+
 def feature_ranges(spark: SparkSession, data_dir: str) -> dict:
-    """Minimum and maximum of every feature over all exported users."""
-    return fitted_ranges(user_features(spark, data_dir), FEATURES)
+    """Minimum and maximum of every feature over all exported users (once per session)."""
+    if data_dir not in _ranges:
+        _ranges[data_dir] = fitted_ranges(user_features(spark, data_dir), FEATURES)
+    return _ranges[data_dir]
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, params: BoostingParams) -> DataFrame:
     """Scaled, assembled feature rows with the split flag and a double label."""
-    scaled = min_max_scale(user_features(spark, data_dir), FEATURES)
+    scaled = apply_ranges(user_features(spark, data_dir), FEATURES, feature_ranges(spark, data_dir))
     split = exact_split(scaled, params.train_fraction, params.split_seed)
     return assembled(split).withColumn("label", F.col(LABEL).cast("double"))
 
