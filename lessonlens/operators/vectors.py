@@ -5,7 +5,9 @@ with the matrix of known vectors in NumPy, so no pair of rows is ever materialis
 Spark row. The known vectors are broadcast only after their count is checked against
 ``max_broadcast_rows``; a larger known set is cut into hash chunks of at most that size,
 each chunk searched in its own pass, and the per-chunk winners reduced with one
-``min(struct(distance, id))`` aggregation. Approximate search uses MLlib's bucketed random
+``min(struct(distance, id))`` aggregation. Within a task, probes are compared with the
+known matrix in tiles of at most ``tile_elements`` differences, so a worker's memory stays
+fixed however many vectors are known. Approximate search uses MLlib's bucketed random
 projection LSH, which joins on hash buckets and then keeps only pairs whose exact distance
 is within the threshold.
 """
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 PROBE_BLOCK = 64
+# Differences held at once per task: 4M float64 values, 32 MiB.
+TILE_ELEMENTS = 4 * 1024 * 1024
 
 
 def _known_matrix(known: DataFrame, id_col: str, vec_col: str) -> tuple[np.ndarray, np.ndarray]:
@@ -35,24 +39,38 @@ def _known_matrix(known: DataFrame, id_col: str, vec_col: str) -> tuple[np.ndarr
     return ids, mat
 
 
-def _nearest_batches(broadcast, keys: list[str], vec_col: str):
+def _nearest_batches(broadcast, keys: list[str], vec_col: str, tile_elements: int = TILE_ELEMENTS):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = broadcast.value
+        dim = mat.shape[1]
+        tile = max(1, tile_elements // (PROBE_BLOCK * max(dim, 1)))
         for batch in batches:
             n = len(batch)
             best_id = np.full(n, -1, dtype=np.int64)
             best_d = np.full(n, np.nan)
             vectors = batch[vec_col].to_numpy()
-            present = np.array([v is not None and len(v) == mat.shape[1] for v in vectors], dtype=bool) \
+            present = np.array([v is not None and len(v) == dim for v in vectors], dtype=bool) \
                 if len(ids) else np.zeros(n, dtype=bool)
             rows = np.flatnonzero(present)
             for start in range(0, len(rows), PROBE_BLOCK):
                 idx = rows[start:start + PROBE_BLOCK]
                 probe = np.stack([np.asarray(vectors[i], dtype=np.float64) for i in idx])
-                dist = np.sqrt(((probe[:, None, :] - mat[None, :, :]) ** 2).sum(axis=2))
-                pos = dist.argmin(axis=1)  # first of equal distances: smallest id
-                best_id[idx] = ids[pos]
-                best_d[idx] = dist[np.arange(len(idx)), pos]
+                low = np.full(len(idx), np.inf)
+                low_pos = np.full(len(idx), -1, dtype=np.int64)
+                # Known rows are sorted by id and tiles run in order; a later tile wins
+                # only when strictly closer, so equal distances keep the smallest id.
+                for t0 in range(0, len(ids), tile):
+                    part = mat[t0:t0 + tile]
+                    dist = np.sqrt(((probe[:, None, :] - part[None, :, :]) ** 2).sum(axis=2))
+                    dist[np.isnan(dist)] = np.inf
+                    pos = dist.argmin(axis=1)
+                    d = dist[np.arange(len(idx)), pos]
+                    closer = d < low
+                    low[closer] = d[closer]
+                    low_pos[closer] = t0 + pos[closer]
+                found = low_pos >= 0
+                best_id[idx[found]] = ids[low_pos[found]]
+                best_d[idx[found]] = low[found]
             out = batch[keys].copy()
             out["nearest_id"] = pd.array(np.where(best_id >= 0, best_id, 0), dtype="Int64")
             out.loc[best_id < 0, "nearest_id"] = pd.NA
@@ -62,10 +80,12 @@ def _nearest_batches(broadcast, keys: list[str], vec_col: str):
 
 
 def nearest_known(probes: DataFrame, keys: list[str], vec_col: str, known: DataFrame,
-                  known_id: str, known_vec: str, max_broadcast_rows: int = 200_000) -> DataFrame:
+                  known_id: str, known_vec: str, max_broadcast_rows: int = 200_000,
+                  tile_elements: int = TILE_ELEMENTS) -> DataFrame:
     """For every probe row: the closest known id (smallest on ties) and its distance.
 
-    Probes with a null vector get null id and distance.
+    Probes with a null vector, or one whose distance to every known vector is NaN, get
+    null id and distance.
     """
     spark = probes.sparkSession
     total = known.where(F.col(known_vec).isNotNull()).count()
@@ -79,7 +99,7 @@ def nearest_known(probes: DataFrame, keys: list[str], vec_col: str, known: DataF
         part = known if chunks == 1 else \
             known.where(F.pmod(F.xxhash64(known_id), F.lit(chunks)) == i)
         handle = spark.sparkContext.broadcast(_known_matrix(part, known_id, known_vec))
-        parts.append(source.mapInPandas(_nearest_batches(handle, keys, vec_col), schema))
+        parts.append(source.mapInPandas(_nearest_batches(handle, keys, vec_col, tile_elements), schema))
     if len(parts) == 1:
         return parts[0]
     union = parts[0]

@@ -59,3 +59,27 @@ def test_null_embedding_is_unmatched(spark):
     assert rows[(1, 1)].person_id is None and rows[(1, 1)].distance is None and not rows[(1, 1)].matched
     assert rows[(2, 0)].person_id is None and not rows[(2, 0)].matched
     assert abs(rows[(2, 0)].distance - np.hypot(3.0, 3.5)) < 1e-9
+
+
+def test_tiled_search_equals_untiled(spark, sf_dir):
+    probes = read_table(spark, sf_dir, "face_encodings").dropDuplicates(["image_id", "face_pos"])
+    enrolled = read_table(spark, sf_dir, "enrolled_faces")
+    args = (probes, ["image_id", "face_pos"], "embedding", enrolled, "person_id", "embedding")
+    whole = {(r.image_id, r.face_pos): (r.nearest_id, r.distance) for r in nearest_known(*args).collect()}
+    # One known row per tile: every comparison crosses a tile boundary.
+    tiled = {(r.image_id, r.face_pos): (r.nearest_id, r.distance)
+             for r in nearest_known(*args, tile_elements=1).collect()}
+    assert whole == tiled
+
+
+def test_ties_across_tiles_keep_smallest_id(spark):
+    # Made-up 2-value encodings: ids 3 and 9 are equally close to the probe, id 4 holds a NaN.
+    probes = spark.createDataFrame([(1, 0, [0.0, 0.0]), (2, 0, [float("nan"), 0.0])],
+                                   "image_id bigint, face_pos int, embedding array<double>")
+    known = spark.createDataFrame([(9, [0.0, 1.0]), (4, [float("nan"), 0.0]), (3, [1.0, 0.0]), (8, [2.0, 2.0])],
+                                  "person_id bigint, embedding array<double>")
+    for tile_elements in (1, 1 << 20):
+        rows = {r.image_id: r for r in nearest_known(probes, ["image_id", "face_pos"], "embedding", known,
+                                                     "person_id", "embedding", tile_elements=tile_elements).collect()}
+        assert rows[1].nearest_id == 3 and abs(rows[1].distance - 1.0) < 1e-12
+        assert rows[2].nearest_id is None and rows[2].distance is None
