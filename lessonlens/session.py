@@ -86,7 +86,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under the shared folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/lessonlens/{name}-{uuid.uuid4().hex[:12]}"
