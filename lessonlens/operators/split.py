@@ -6,8 +6,9 @@ rows are grouped first (one row with a copy count), which keeps a hot row, repea
 millions of times, from landing in one sort: the grouping is combined map-side before
 any shuffle. Positions are made global without a single-partition window: the hash's
 top bits pick one of ``2**bits`` ordered buckets, bucket sizes are summed into offsets
-on a table of at most ``2**bits`` rows, and ranks inside a bucket come from a window
-partitioned by bucket.
+on a table of at most ``2**bits`` rows. Every bucket but one lies wholly before the
+cutoff (all its rows train) or wholly after it (none do), so only the one bucket holding
+the cutoff is ranked, by a window over that bucket alone.
 """
 
 from __future__ import annotations
@@ -33,15 +34,21 @@ def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 0, bits: int =
     ordered = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(1))
     buckets = buckets.select(
-        "_bucket",
+        "_bucket", "_bucket_rows",
         F.coalesce(F.sum("_bucket_rows").over(ordered), F.lit(0)).alias("_offset"),
         F.floor(F.lit(fraction) * F.sum("_bucket_rows").over(everything)).alias("_cutoff"))
+    joined = groups.join(F.broadcast(buckets), "_bucket")
+    offset, cutoff, copies = F.col("_offset"), F.col("_cutoff"), F.col("_copies")
+    end = offset + F.col("_bucket_rows")
+    straddles = (offset < cutoff) & (cutoff < end)
+    whole = joined.where(~straddles).withColumn(
+        "_train", F.when(end <= cutoff, copies).otherwise(F.lit(0).cast("bigint")))
     within = (Window.partitionBy("_bucket").orderBy("_h", *cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (groups.join(F.broadcast(buckets), "_bucket")
-              .withColumn("_before", F.col("_offset") + F.sum("_copies").over(within) - F.col("_copies")))
-    train_copies = F.least(F.greatest(F.col("_cutoff") - F.col("_before"), F.lit(0)), F.col("_copies"))
-    ranked = ranked.withColumn("_train", train_copies)
+    before = offset + F.sum("_copies").over(within) - copies
+    edge = joined.where(straddles).withColumn(
+        "_train", F.least(F.greatest(cutoff - before, F.lit(0)), copies))
+    ranked = whole.unionByName(edge)
     cold = ranked.where(F.col("_copies") <= chunk_rows).withColumn("_first", F.lit(1).cast("bigint")) \
         .withColumn("_last", F.col("_copies"))
     size = F.lit(chunk_rows).cast("bigint")

@@ -70,3 +70,22 @@ def test_powers(spark):
     from lessonlens.operators.curves import powers
     row = spark.createDataFrame([(2.0,)], "x double").select(powers(F.col("x"), 3).alias("p")).first()
     assert row.p == [1.0, 2.0, 4.0, 8.0]
+
+
+def test_split_matches_brute_force_order(spark):
+    # Made-up rows with nulls, repeats and one hot row that may straddle the cutoff.
+    rows = [(i % 31, None if i % 7 == 0 else i % 5) for i in range(600)] + [(3, 3)] * 150
+    df = spark.createDataFrame(rows, "a bigint, b bigint")
+    cutoff = math.floor(0.8 * len(rows))
+    hashed = (df.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("h", F.xxhash64(F.lit(5), "a", "b")).collect())
+    order = sorted(hashed, key=lambda r: (r.h, r.a is not None, r.a if r.a is not None else 0,
+                                          r.b is not None, r.b if r.b is not None else 0))
+    expected, seen = {}, 0
+    for r in order:
+        expected[(r.a, r.b)] = max(0, min(r.n, cutoff - seen))
+        seen += r.n
+    for bits in (1, 3, 12):
+        got = {(r.a, r.b): r.t for r in exact_split(df, 0.8, seed=5, bits=bits)
+               .groupBy("a", "b").agg(F.sum(F.col("is_train").cast("int")).alias("t")).collect()}
+        assert got == expected
