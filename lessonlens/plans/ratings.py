@@ -1,11 +1,13 @@
 """Course completion ratings by user and teacher: snapshot summaries, preference maps and
 user-to-user similarity.
 
-Similarity is asked for a short list of query users. Their (teacher, mean) rows are
-joined to everyone's on the teacher, so the work grows with the raters of the query
-users' teachers, never with all pairs of users. Adaptive execution measures the query
-side at run time and broadcasts it when it is small; a hot teacher on the other side is
-then read in place instead of being shuffled into one task.
+Similarity is asked for a short list of query users. The ratings are first cut to the
+teachers those users rated (a semi-join on the teacher), and only those rows are
+aggregated per (user, teacher) and joined to the query users' rows on the teacher, so the
+work grows with the raters of the query users' teachers, never with all ratings or all
+pairs of users. Adaptive execution measures the query side at run time and broadcasts
+it when it is small; a hot teacher on the other side is then read in place instead of
+being shuffled into one task.
 """
 
 from __future__ import annotations
@@ -93,9 +95,15 @@ def teacher_preference_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return preference_map(snapshot(spark, data_dir))
 
 
+def of_shared_teachers(ratings: DataFrame, users: list[int]) -> DataFrame:
+    """Rating rows of the teachers that any of ``users`` rated."""
+    teachers = filter_members(ratings, "uid", users).select("teacher_id").distinct()
+    return ratings.join(teachers, "teacher_id", "left_semi")
+
+
 def shared_teachers(ratings: DataFrame, users: list[int]) -> DataFrame:
     """For each query user, every other user sharing a teacher, and how many they share."""
-    pairs = ratings.select("uid", "teacher_id").distinct()
+    pairs = of_shared_teachers(ratings, users).select("uid", "teacher_id").distinct()
     mine = filter_members(pairs, "uid", users).withColumnRenamed("uid", "query_uid")
     return (mine.join(pairs, "teacher_id")
             .where(F.col("uid") != F.col("query_uid"))
@@ -109,7 +117,7 @@ def common_teachers(spark: SparkSession, data_dir: str, users: list[int] | None
 
 def completion_similarity(ratings: DataFrame, users: list[int], min_common: int = 2) -> DataFrame:
     """Pearson correlation of mean completions over the teachers both users rated."""
-    means = teacher_means(ratings)
+    means = teacher_means(of_shared_teachers(ratings.where(F.col("completion").isNotNull()), users))
     mine = (filter_members(means, "uid", users)
             .select(F.col("uid").alias("query_uid"), "teacher_id", F.col("mean").alias("mine")))
     joined = mine.join(means, "teacher_id").where(F.col("uid") != F.col("query_uid"))
