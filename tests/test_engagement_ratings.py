@@ -89,3 +89,37 @@ def test_similarity_is_symmetric(spark, sf_dir):
             assert (other.pearson is None) == (row.pearson is None)
             if row.pearson is not None:
                 assert other.pearson == pytest.approx(row.pearson, abs=1e-12)
+
+
+def test_shared_teachers_and_similarity_match_brute_force(spark):
+    # Made-up ratings: user 1 is the query user; null teachers, null completions and a
+    # repeated row are included, and teacher 30 has no query-user rating.
+    rows = [(1, 10, 0.2), (1, 10, 0.2), (1, 20, 0.9), (1, None, 0.5), (1, 40, None),
+            (2, 10, 0.4), (2, 20, 0.7), (2, 30, 0.1), (3, 20, None), (3, 10, 0.8),
+            (3, 30, 0.6), (4, 30, 0.3), (5, None, 0.2), (5, 40, 0.5)]
+    df = spark.createDataFrame(rows, "uid bigint, teacher_id bigint, completion double")
+    teachers = {}
+    for uid, teacher, _ in rows:
+        if teacher is not None:
+            teachers.setdefault(uid, set()).add(teacher)
+    expected = {(1, other): len(teachers[1] & ts) for other, ts in teachers.items()
+                if other != 1 and teachers[1] & ts}
+    got = {(r.uid, r.other_uid): r.shared_teachers for r in ratings.shared_teachers(df, [1]).collect()}
+    assert got == expected
+
+    means = {}
+    for uid, teacher, value in rows:
+        if teacher is not None and value is not None:
+            means.setdefault(uid, {}).setdefault(teacher, []).append(value)
+    means = {u: {t: float(np.mean(v)) for t, v in ts.items()} for u, ts in means.items()}
+    expected = {}
+    for other, ts in means.items():
+        common = sorted(set(means[1]) & set(ts))
+        if other != 1 and len(common) >= 2:
+            x, y = [means[1][t] for t in common], [ts[t] for t in common]
+            expected[(1, other)] = (len(common), float(np.corrcoef(x, y)[0, 1]))
+    got = {(r.uid, r.other_uid): (r.common, r.pearson)
+           for r in ratings.completion_similarity(df, [1]).collect()}
+    assert got.keys() == expected.keys() and got
+    for k, (n, r) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - r) < 1e-9
