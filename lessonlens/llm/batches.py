@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def texts_by_size(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -40,9 +41,16 @@ def packed(numbers: np.ndarray, cuts: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip(edges, edges[1:])]
 
 
-def unpacked(column: pa.ChunkedArray | pa.Array, dtype: str) -> np.ndarray:
-    """One array of all numbers in a column of packed slices."""
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), dtype)
+def squeezed(numbers: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """As packed(), with each slice compressed: for slices that go through a shuffle."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    return [squeeze(x) for x in packed(numbers, cuts)]
+
+
+def unsqueezed(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """One array of all numbers in a column of compressed slices."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join([expand(x) for x in column.to_pylist()]), dtype)
 
 
 def cuts_of(*sorted_keys: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlens.llm.batches import cuts_of, packed, spread, texts_by_size, unpacked
+from lessonlens.llm.batches import cuts_of, spread, squeezed, texts_by_size, unsqueezed
 from lessonlens.llm.minimisers import eights, mix, sliding_min
 from lessonlens.llm.spans import SPANS, covered, span_table, with_spans
 
@@ -77,9 +77,9 @@ def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int) -> pa.R
     for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
         mine = order[a:b].tolist()
         strings.append(None if known[mine[0]] else pack.compress(b"".join([data[slice(*edges[k])] for k in mine])))
-    columns = [docs[doc], (at - first[doc]).astype("<i4"), sizes.astype("<i4"), key]
+    columns = [docs[doc], (at - first[doc]).astype("<i4"), sizes.astype("<i4"), (key >> np.uint64(32)).astype("<u4")]
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[order][cuts[:-1]], pa.int32()), *(pa.array(packed(x[order], cuts), pa.binary()) for x in columns), pa.array(strings, pa.binary())],
+        [pa.array(bucket[order][cuts[:-1]], pa.int32()), *(pa.array(squeezed(x[order], cuts), pa.binary()) for x in columns), pa.array(strings, pa.binary())],
         schema=_RUNS_ARROW)
 
 
@@ -150,9 +150,9 @@ def _repeats(runs: pa.Table, window: int) -> pa.Table:
     """Spans of one bucket's bytes that lie in a window which also starts earlier."""
     judged = runs["bytes"].is_null().to_numpy()
     known, open_ = runs.filter(pa.array(judged)), runs.filter(pa.array(~judged))
-    out = [(unpacked(known["docs"], "<i8"), (s := unpacked(known["starts"], "<i4").astype(np.int64)), s + unpacked(known["sizes"], "<i4") + window - 1)]
+    out = [(unsqueezed(known["docs"], "<i8"), (s := unsqueezed(known["starts"], "<i4").astype(np.int64)), s + unsqueezed(known["sizes"], "<i4") + window - 1)]
 
-    docs, starts, sizes, keys = (unpacked(open_[c], t) for c, t in (("docs", "<i8"), ("starts", "<i4"), ("sizes", "<i4"), ("keys", "<u8")))
+    docs, starts, sizes, keys = (unsqueezed(open_[c], t) for c, t in (("docs", "<i8"), ("starts", "<i4"), ("sizes", "<i4"), ("keys", "<u4")))
     order = np.argsort(keys, kind="stable")
     group = np.diff(cuts_of(keys[order]))
     again = np.zeros(len(keys), bool)
