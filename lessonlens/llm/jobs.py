@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lessonlens.llm import repeats, simhash, substrings
+from lessonlens.llm import bytepairs, language, neargraph, packing, repeats, secrets, simhash, substrings, topk, toxicity
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    return language.language_report(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +23,36 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_report(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return neargraph.near_vector_report(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    return toxicity.toxicity_report(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in sequences of 1024."""
+    return packing.pack(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in every document."""
+    return secrets.secrets_report(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that lie in strings of 100 bytes already seen earlier, and what is left."""
     return repeats.repeated_bytes_report(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again."""
+    return bytepairs.round_trip_report(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows with the highest inner product for every row whose id 20 divides."""
+    return topk.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
