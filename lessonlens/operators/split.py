@@ -1,60 +1,67 @@
 """Exact, seeded random splits that do not depend on partitioning.
 
-Every row gets a pseudo-random position from a 64-bit hash of the seed and the row's own
-values, so the split is the same however the input is partitioned or ordered. Identical
-rows are grouped first (one row with a copy count), which keeps a hot row, repeated
-millions of times, from landing in one sort: the grouping is combined map-side before
-any shuffle. Positions are made global without a single-partition window: the hash's
-top bits pick one of ``2**bits`` ordered buckets, bucket sizes are summed into offsets
-on a table of at most ``2**bits`` rows, and ranks inside a bucket come from a window
-partitioned by bucket.
+Every row has a pseudo-random place: a 64-bit hash of the seed and its own values. The rows
+with the smallest hashes are chosen, so a split only needs the hash at the cutoff. That one is
+found by counting rows per range of hashes, then per range within the range that holds the
+cutoff, and so on: a few passes that shuffle counts only. All rows are then flagged where they
+lie. Only copies of the row at the cutoff itself are counted, to flag some of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Copies of one row that are written out at a time.
+BLOCK = 10_000
 
-def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 0, bits: int = 12,
-                flag_col: str = "is_train", chunk_rows: int = 1_000_000) -> DataFrame:
-    """All rows of ``df`` with ``flag_col`` true on exactly ``floor(fraction * n)`` of them.
 
-    A row repeated more than ``chunk_rows`` times is expanded back in chunks of that size,
-    spread over tasks, so no single task regenerates all copies of a hot row.
+def cutoff_hash(hashes: DataFrame, fraction: float, bits: int = 12) -> tuple[int, int]:
+    """The hash ``h`` at the cutoff, and how many rows with exactly that hash are chosen.
+
+    Rows below ``h`` are all chosen; together they are ``floor(fraction * n)``. Each pass
+    returns at most ``2**bits`` counts.
     """
+    shift, chosen, before, wanted = 64, None, 0, None
+    while shift:
+        step = min(bits, shift)
+        rows = hashes if chosen is None else hashes.where(F.shiftright("_h", shift) == chosen)
+        shift -= step
+        counts = rows.groupBy(F.shiftright("_h", shift).alias("range")).count().orderBy("range").collect()
+        if wanted is None:
+            wanted = math.floor(fraction * sum(r["count"] for r in counts))
+        for r in counts:
+            if before + r["count"] > wanted:
+                chosen = r["range"]
+                break
+            before += r["count"]
+        else:  # every row is chosen
+            return (1 << 63) - 1, wanted
+        if before == wanted:
+            return chosen << shift, 0
+    return chosen, wanted - before
+
+
+def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 0, bits: int = 12,
+                flag_col: str = "is_train") -> DataFrame:
+    """All rows of ``df`` with ``flag_col`` true on exactly ``floor(fraction * n)`` of them."""
     cols = df.columns
-    groups = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-              .withColumn("_h", F.xxhash64(F.lit(seed), *cols))
-              .withColumn("_bucket", F.shiftright("_h", 64 - bits)))
-    # One row per bucket: a table of at most 2**bits rows, so ordering it in one
-    # partition and broadcasting it are both bounded.
-    buckets = groups.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
-    ordered = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(1))
-    buckets = buckets.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_rows").over(ordered), F.lit(0)).alias("_offset"),
-        F.floor(F.lit(fraction) * F.sum("_bucket_rows").over(everything)).alias("_cutoff"))
-    within = (Window.partitionBy("_bucket").orderBy("_h", *cols)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (groups.join(F.broadcast(buckets), "_bucket")
-              .withColumn("_before", F.col("_offset") + F.sum("_copies").over(within) - F.col("_copies")))
-    train_copies = F.least(F.greatest(F.col("_cutoff") - F.col("_before"), F.lit(0)), F.col("_copies"))
-    ranked = ranked.withColumn("_train", train_copies)
-    cold = ranked.where(F.col("_copies") <= chunk_rows).withColumn("_first", F.lit(1).cast("bigint")) \
-        .withColumn("_last", F.col("_copies"))
-    size = F.lit(chunk_rows).cast("bigint")
-    hot = (ranked.where(F.col("_copies") > chunk_rows)
-           .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.floor((F.col("_copies") - 1) / size))))
-           .withColumn("_first", F.col("_chunk") * size + 1)
-           .withColumn("_last", F.least((F.col("_chunk") + 1) * size, F.col("_copies")))
-           .repartition(F.col("_h"), F.col("_chunk"))
-           .drop("_chunk"))
-    return (cold.unionByName(hot)
-            .withColumn("_copy", F.explode(F.sequence(F.col("_first"), F.col("_last"))))
-            .select(*cols, (F.col("_copy") <= F.col("_train")).alias(flag_col)))
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *cols))
+    cutoff, copies = cutoff_hash(hashed.select("_h"), fraction, bits)
+    if not copies:
+        return hashed.select(*cols, (F.col("_h") < cutoff).alias(flag_col))
+    apart = hashed.where(F.col("_h") != cutoff).select(*cols, (F.col("_h") < cutoff).alias(flag_col))
+    # Equal rows at the cutoff become one with a count; different rows share a hash only by chance.
+    order = Window.orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    equal = (hashed.where(F.col("_h") == cutoff).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+             .withColumn("_chosen", F.lit(copies) - F.coalesce(F.sum("_copies").over(order), F.lit(0)))
+             .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / BLOCK))))
+             .repartition("_block")
+             .withColumn("_copy", F.explode(F.sequence(F.col("_block") * BLOCK + 1,
+                                                       F.least((F.col("_block") + 1) * BLOCK, F.col("_copies"))))))
+    return apart.unionByName(equal.select(*cols, (F.col("_copy") <= F.col("_chosen")).alias(flag_col)))
 
 
 def complement(rows: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:

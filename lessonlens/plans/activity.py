@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.columns import is_late, late_days, month_key
+from lessonlens.operators.joins import broadcast_if_small
 from lessonlens.plans.calendars import covered_days, day_span, weekly_periods
 from lessonlens.plans.catalog import eligible_courses
 from lessonlens.sources.sinks import overwrite_partitions, read_report, run_database
@@ -119,8 +120,8 @@ def approx_window_viewers(snapshots: DataFrame, activity: DataFrame, periods,
     snapshot_days = sorted({p.snapshot_day for p in periods})
     catalog = (eligible_courses(snapshots.where(F.col("day").isin(snapshot_days)))
                .withColumnRenamed("day", "snapshot_day"))
-    weights = catalog.groupBy("snapshot_day", "course_id", "grade").agg(
-        F.count(F.lit(1)).alias("weight"))
+    weights = broadcast_if_small(catalog.groupBy("snapshot_day", "course_id", "grade").agg(
+        F.count(F.lit(1)).alias("weight")))
     days = F.broadcast(covered_days(spark, periods))
     span = day_span(periods)
     views = activity.where(day_between(*span)) if span else activity.limit(0)

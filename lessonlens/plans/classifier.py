@@ -1,7 +1,7 @@
 """Card-ownership classifier over the raw user export.
 
 The export is parsed into 13 integer features and the label ``is_card``; features are
-min-max scaled over all users, split exactly 80/20 with a seed, and a boosted-stump model
+split exactly 80/20 with a seed, min-max scaled over all users, and a boosted-stump model
 (100 depth-1 trees, learning rate 1.0, log loss) is trained on the training rows with
 MLlib. The fitted model is saved under the shared work folder and, with its scaling
 ranges, reused by the scoring, accuracy and importance jobs of the same session for the
@@ -74,22 +74,35 @@ def assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-# Feature ranges computed in this session, by data folder.
-_ranges: dict[str, dict] = {}
+def export_version(spark: SparkSession, data_dir: str) -> tuple[str, int, int]:
+    """The export's folder with a digest of its files' names, sizes and times."""
+    files = read_table(spark, data_dir, "user_export").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+    found = files.agg(F.count(F.lit(1)), F.coalesce(digest, F.lit(0))).first()
+    return data_dir, found[0], int(found[1])
+
+
+# Feature ranges computed in this session, by version of the export.
+_ranges: dict[tuple[str, int, int], dict] = {}
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> dict:
-    """Minimum and maximum of every feature over all exported users (once per session)."""
-    if data_dir not in _ranges:
-        _ranges[data_dir] = fitted_ranges(user_features(spark, data_dir), FEATURES)
-    return _ranges[data_dir]
+    """Minimum and maximum of every feature over all exported users, computed once for a version."""
+    version = export_version(spark, data_dir)
+    if version not in _ranges:
+        _ranges[version] = fitted_ranges(user_features(spark, data_dir), FEATURES)
+    return _ranges[version]
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, params: BoostingParams) -> DataFrame:
-    """Scaled, assembled feature rows with the split flag and a double label."""
-    scaled = apply_ranges(user_features(spark, data_dir), FEATURES, feature_ranges(spark, data_dir))
-    split = exact_split(scaled, params.train_fraction, params.split_seed)
-    return assembled(split).withColumn("label", F.col(LABEL).cast("double"))
+    """Scaled, assembled feature rows with the split flag and a double label.
+
+    The split is that of ``user_train_test_split``: it is taken before scaling.
+    """
+    split = user_train_test_split(spark, data_dir, params.train_fraction, params.split_seed)
+    scaled = apply_ranges(split, FEATURES, feature_ranges(spark, data_dir))
+    return assembled(scaled).withColumn("label", F.col(LABEL).cast("double"))
 
 
 def boosted_stumps(params: BoostingParams) -> GBTClassifier:
@@ -98,36 +111,18 @@ def boosted_stumps(params: BoostingParams) -> GBTClassifier:
                          lossType="logistic")
 
 
-def sized_for_iteration(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """``df`` cached in about ``rows_per_partition`` rows per partition.
-
-    Boosting runs a few jobs per round over the same data; with many small partitions
-    the per-task cost of each round outweighs the work, so small inputs are merged
-    (without a shuffle) while large inputs keep one partition per ``rows_per_partition``.
-    """
-    cached = df.persist()
-    n = cached.count()
-    wanted = max(1, -(-n // rows_per_partition))
-    if wanted >= cached.rdd.getNumPartitions():
-        return cached
-    merged = cached.coalesce(wanted).persist()
-    merged.count()
-    cached.unpersist()
-    return merged
-
-
-# Models trained in this session, by (data folder, parameters): saved model locations.
-_trained: dict[tuple[str, BoostingParams], str] = {}
+# Models trained in this session, by version of the export and parameters: where they are saved.
+_trained: dict[tuple[tuple[str, int, int], BoostingParams], str] = {}
 
 
 def card_model(spark: SparkSession, data_dir: str,
                params: BoostingParams = BoostingParams()) -> GBTClassificationModel:
-    """The fitted model for this input, trained once per session and saved for reuse."""
-    key = (data_dir, params)
+    """The fitted model for this input, trained once for each version of it and saved for reuse."""
+    key = (export_version(spark, data_dir), params)
     if key in _trained:
         return GBTClassificationModel.load(_trained[key])
     rows = prepared_rows(spark, data_dir, params)
-    train = sized_for_iteration(rows.where("is_train").select("features", "label"))
+    train = rows.where("is_train").select("features", "label").persist()
     try:
         model = boosted_stumps(params).fit(train)
     finally:

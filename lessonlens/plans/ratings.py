@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.stats import pearson
+from lessonlens.operators.joins import broadcast_if_small
 from lessonlens.sources.tables import DateLike, read_table, scan_partition
 
 LATEST_SNAPSHOT = "2017-07-04"
@@ -98,7 +99,7 @@ def teacher_preference_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def of_shared_teachers(ratings: DataFrame, users: list[int]) -> DataFrame:
     """Rating rows of the teachers that any of ``users`` rated."""
     teachers = filter_members(ratings, "uid", users).select("teacher_id").distinct()
-    return ratings.join(teachers, "teacher_id", "left_semi")
+    return ratings.join(broadcast_if_small(teachers), "teacher_id", "left_semi")
 
 
 def shared_teachers(ratings: DataFrame, users: list[int]) -> DataFrame:

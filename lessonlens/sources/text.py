@@ -66,16 +66,19 @@ def parse_user_export(lines: DataFrame, column: str = "line") -> DataFrame:
     fields = F.col("fields")
     wrong_count = F.size(fields) != len(USER_EXPORT_FIELDS)
     count_error = F.raise_error(F.concat(F.lit("expected 17 fields, got "), F.size(fields).cast("string")))
+    numbers = F.array(*(F.get(fields, i) for i, name in enumerate(USER_EXPORT_FIELDS) if name not in USER_EXPORT_STRINGS))
+    wrong = F.filter(numbers, lambda v: (v != NULL_MARKER) & v.try_cast("bigint").isNull())
+    number_error = F.raise_error(F.concat(F.lit("not an integer: "), F.get(wrong, F.lit(0))))
+    # Every column is read from the checked fields, so no choice of columns skips the checks.
+    checked = F.when(wrong_count, count_error).when(F.size(wrong) > 0, number_error).otherwise(fields)
     cols = []
     for i, name in enumerate(USER_EXPORT_FIELDS):
         raw = F.get(fields, i)
         value = F.when(raw == F.lit(NULL_MARKER), F.lit("0")).otherwise(raw)
         if name not in USER_EXPORT_STRINGS:
-            value = _checked_integer(value, name)
-        if i == 0:  # every line passes through the first column's check
-            value = F.when(wrong_count, count_error).otherwise(value)
+            value = value.cast("bigint")
         cols.append(value.alias(name))
-    return user_export_fields(lines, column).select(*cols)
+    return user_export_fields(lines, column).select(checked.alias("fields")).select(*cols)
 
 
 def null_marker_counts(lines: DataFrame, column: str = "line") -> DataFrame:

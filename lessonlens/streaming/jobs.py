@@ -129,25 +129,30 @@ def usage_report_stream(spark: SparkSession, data_dir: str, periods: list[Period
     have catalog rows even without viewing); later batches recompute only the periods
     covering a day they touched, from all rows staged for those periods' days, and
     replace those periods' report partitions. A late row thus updates its own period
-    however late it arrives, and a replayed batch rewrites the same files.
+    however late it arrives, and a replayed batch rewrites the same files. A marker is
+    written once all periods have been; a first batch that dies before is done in full again.
     """
-    report_path, staged_path = f"{work}/report", f"{work}/staged"
+    report_path, staged_path, complete_path = f"{work}/report", f"{work}/staged", f"{work}/complete"
     snapshots = read_table(spark, data_dir, "course_snapshot")
     activity_schema = read_table(spark, data_dir, "course_activity").schema
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def write_report(chosen: list[Period], activity: DataFrame) -> None:
         report = usage_report(snapshots, activity, chosen, subject_once=subject_once)
-        report.write.mode("overwrite").partitionBy("report_date").parquet(report_path)
+        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("report_date").parquet(report_path))
+
+    def mark_complete() -> None:
+        spark.createDataFrame([(len(periods),)], "periods int").write.mode("overwrite").parquet(complete_path)
 
     def covering(days: set[dt.date]) -> list[Period]:
         return [p for p in periods if any(p.period_start <= d <= p.period_end for d in days)]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{staged_path}/batch_id={batch_id}"
-        batch.select("day", "course_id", "uid", "lesson_id", "duration") \
+        # One task for each day or part of a large day, instead of a file for each task and day.
+        batch.select("day", "course_id", "uid", "lesson_id", "duration").hint("rebalance", "day") \
             .write.mode("overwrite").partitionBy("day").parquet(folder)
-        if _exists(spark, report_path):
+        if _exists(spark, complete_path):
             touched = {r[0] for r in spark.read.parquet(folder).select("day").distinct().collect()}
             chosen = covering(touched)
         else:
@@ -158,11 +163,14 @@ def usage_report_stream(spark: SparkSession, data_dir: str, periods: list[Period
         staged = (spark.read.option("basePath", staged_path).parquet(staged_path)
                   .where(F.col("day").isin(needed)))
         write_report(chosen, staged)
+        if len(chosen) == len(periods):
+            mark_complete()
 
     activity = stream_table(spark, data_dir, "course_activity")
     run_available(activity, f"{work}/checkpoint", on_batch, output_mode="append")
-    if not _exists(spark, report_path):  # no viewing record has arrived yet
+    if not _exists(spark, complete_path):  # no viewing record has arrived yet
         write_report(list(periods), spark.createDataFrame([], activity_schema))
+        mark_complete()
     return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
 
 

@@ -30,7 +30,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{root}/{name}.parquet*")
+    # A stream reads folders or patterns; this pattern matches the table's own name only, which
+    # may be one file.
+    return reader.parquet(f"{root}/{name}.parque[t]")
 
 
 def job_folder(spark: SparkSession, name: str, work: str | None) -> str:

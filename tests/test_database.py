@@ -6,7 +6,7 @@ from lessonlens.sources.database import Connection, dialect_info
 
 
 def test_urls_per_dialect():
-    assert Connection("MySQL", "kkl", host="db").jdbc_url() == "jdbc:mysql://db:3306/kkl"
+    assert Connection("MySQL", "school", host="db").jdbc_url() == "jdbc:mysql://db:3306/school"
     assert Connection("sqlserver", "rpt", host="h", port=1500).jdbc_url() == \
         "jdbc:sqlserver://h:1500;databaseName=rpt"
     assert Connection("hive", "warehouse", host="hs2").jdbc_url() == "jdbc:hive2://hs2:10000/warehouse"
@@ -27,5 +27,5 @@ def test_credentials_come_from_the_caller():
 
 
 def test_raw_url_is_used_as_given():
-    conn = Connection("mysql", url="jdbc:mysql://replica:3307/kkl?useSSL=true")
-    assert conn.jdbc_url() == "jdbc:mysql://replica:3307/kkl?useSSL=true"
+    conn = Connection("mysql", url="jdbc:mysql://replica:3307/school?useSSL=true")
+    assert conn.jdbc_url() == "jdbc:mysql://replica:3307/school?useSSL=true"

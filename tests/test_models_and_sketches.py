@@ -24,6 +24,25 @@ def test_holdout_beats_majority_class(spark, sf_dir, holdout):
     assert majority <= holdout.accuracy <= 1.0
 
 
+def test_model_trains_on_the_published_split(spark, sf_dir):
+    flagged = classifier.user_train_test_split(spark, sf_dir).select("uid", "is_train")
+    used = classifier.prepared_rows(spark, sf_dir, classifier.BoostingParams()).select("uid", "is_train")
+    assert flagged.exceptAll(used).count() == 0 and used.exceptAll(flagged).count() == 0
+
+
+def test_grown_export_is_fitted_anew(spark, sf_dir, tmp_path):
+    folder = str(tmp_path)
+    lines = read_table(spark, sf_dir, "user_export")
+    lines.limit(200).write.parquet(f"{folder}/user_export.parquet")
+    before = classifier.feature_ranges(spark, folder)
+    # A made-up user with more page views than any other.
+    fields = lines.first()[0].strip().split("\x01")
+    fields[7] = "99999999"
+    spark.createDataFrame([("\x01".join(fields),)], "line string").write.mode("append").parquet(f"{folder}/user_export.parquet")
+    after = classifier.feature_ranges(spark, folder)
+    assert before != after
+
+
 def test_importances_and_curve(spark, sf_dir, holdout):
     imp = classifier.user_card_classifier(spark, sf_dir).collect()
     assert {r.feature for r in imp} == set(classifier.FEATURES)

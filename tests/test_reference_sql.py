@@ -19,8 +19,6 @@ SHARED = {
     "late_activity_stream": "late_activity",
     "course_watch_totals_stream": "course_watch_totals",
     "recommender_scorecard_stream": "recommender_scorecard_all_days",
-    "usage_report_daily_stream": "usage_report_daily",
-    "usage_report_weekly_stream": "usage_report_weekly",
 }
 
 

@@ -22,14 +22,23 @@ def test_split_is_exact_and_whole(spark):
     assert _rows(out.drop("is_train")) == _rows(df)
 
 
-def test_hot_rows_expanded_in_chunks_give_the_same_split(spark):
-    base = spark.range(300).select((F.col("id") % 50).alias("a"))
-    hot = spark.range(95).select(F.lit(7).cast("bigint").alias("a"))
+def test_copies_of_a_hot_row_are_split_exactly(spark, monkeypatch):
+    from lessonlens.operators import split
+    monkeypatch.setattr(split, "BLOCK", 4)
+    base = spark.range(30).select((F.col("id") % 5).alias("a"))
+    hot = spark.range(395).select(F.lit(7).cast("bigint").alias("a"))
     df = base.unionByName(hot)
-    whole = _rows(exact_split(df, 0.8, seed=2))
-    chunked = _rows(exact_split(df, 0.8, seed=2, chunk_rows=4))
-    assert chunked == whole
-    assert sum(1 for r in chunked if r[1]) == math.floor(0.8 * 395)
+    for seed in range(4):
+        out = exact_split(df, 0.5, seed=seed)
+        assert out.where("is_train").count() == math.floor(0.5 * 425)
+        assert _rows(out.drop("is_train")) == _rows(df)
+
+
+def test_all_or_none_of_the_rows(spark):
+    df = spark.range(50)
+    assert exact_split(df, 1.0).where("is_train").count() == 50
+    assert exact_split(df, 0.0).where("is_train").count() == 0
+    assert exact_split(df.limit(0), 0.8).collect() == []
 
 
 def test_split_does_not_depend_on_partitioning(spark):

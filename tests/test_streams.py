@@ -93,3 +93,28 @@ def test_card_scores_stream_equals_batch_scores(spark, sf_dir, tmp_path):
     expected = classifier.user_card_scores(spark, sf_dir)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_half_written_first_batch_is_done_in_full(spark, sf_dir, tmp_path, monkeypatch):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    for name in ("course_snapshot", "course_activity"):
+        read_table(spark, sf_dir, name).write.parquet(f"{data}/{name}.parquet")
+    read_table(spark, sf_dir, "course_activity").write.parquet(f"{data}/course_activity.parquet.old")
+    whole, calls = jobs.usage_report, []
+
+    def dies(snapshots, activity, periods, **more):
+        # The report of a few days is in place when the job dies.
+        if not calls:
+            calls.append(1)
+            whole(snapshots, activity, periods[:6], **more).write.partitionBy("report_date").parquet(f"{work}/report")
+            raise RuntimeError("the executor is gone")
+        return whole(snapshots, activity, periods, **more)
+
+    monkeypatch.setattr(jobs, "usage_report", dies)
+    with pytest.raises(Exception):
+        jobs.usage_report_daily_stream(spark, data, work)
+    got = jobs.usage_report_daily_stream(spark, data, work)
+    expected = whole(read_table(spark, sf_dir, "course_snapshot"), read_table(spark, sf_dir, "course_activity"),
+                     daily_periods("2017-01-01", "2017-07-05"))
+    assert got.select("report_date").distinct().count() == 185
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

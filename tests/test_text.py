@@ -75,3 +75,14 @@ def test_word_count_splits_on_single_spaces(spark):
     df = spark.createDataFrame([("Play  play",), (None,), ("",), ("a\tb a",)], "message string")
     got = {r.word: r["count"] for r in count_words(df, "message").collect()}
     assert got == {"Play": 1, "": 2, "play": 1, "a\tb": 1, "a": 1}
+
+
+@pytest.mark.parametrize("change", [lambda f: f[:16], lambda f: f + ["1"], lambda f: f[:3] + ["yes"] + f[4:]])
+def test_every_choice_of_columns_checks_the_line(spark, tmp_path, change):
+    from lessonlens.plans import classifier
+    # Made-up export lines, the second one malformed.
+    good = ["7", "2017-01-01", "1", "0", "2017-01-02 00:00:00", *["3"] * 12]
+    rows = [("\x01".join(f),) for f in (good, change(good))]
+    spark.createDataFrame(rows, "line string").write.parquet(f"{tmp_path}/user_export.parquet")
+    with pytest.raises(Exception, match="expected 17 fields|not an integer"):
+        classifier.user_feature_ranges(spark, str(tmp_path)).collect()
