@@ -7,9 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessonlens.llm.sampling import sample_per_key
+
 #: Bytes in a window, numbers that stand for a byte, and filters of each width.
 LENGTH, DEPTH, FILTERS, WIDTHS = 256, 8, 16, (2, 3, 4)
 NO_LANGUAGE = "und"
@@ -97,7 +99,7 @@ def predict_languages(documents: DataFrame, learn: Column, windows: int = 1500)
     """doc_id, lang_pred and score (0 to 1) of every text, read whole.
 
     `documents` needs doc_id, text and lang. The network learns from rows where `learn` holds and
-    lang isn't null: from at most `windows` stretches of 256 characters for each language, one a
+    lang isn't null: from about `windows` stretches of 256 characters for each language, one a
     text, from a place that its hash decides. lang has no other part in predictions.
 
     A null text or one without a letter is 'und' with score 0, as is every text if no row can be
@@ -106,10 +108,9 @@ def predict_languages(documents: DataFrame, learn: Column, windows: int = 1500)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     mark = F.xxhash64("text", "doc_id")
     begin = F.pmod(mark, F.greatest(F.length("text") - LENGTH, F.lit(1))).cast("int") + 1
-    rows = (documents.where(learn & F.col("lang").isNotNull() & letters)
-            .select("lang", mark.alias("mark"), F.substring("text", begin, F.lit(LENGTH)).alias("part"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "part")))
-            .where(F.col("rank") <= windows).orderBy("lang", "rank").collect())
+    parts = documents.where(learn & F.col("lang").isNotNull() & letters).select(
+        "lang", mark.alias("mark"), F.substring("text", begin, F.lit(LENGTH)).alias("part"))
+    rows = sample_per_key(parts, "lang", F.col("mark"), windows).orderBy("lang", "mark", "part").collect()
     names = sorted({r["lang"] for r in rows})
     net = train([r["part"].encode()[:LENGTH] for r in rows], np.array([names.index(r["lang"]) for r in rows]), len(names)) if rows else None
 

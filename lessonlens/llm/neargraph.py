@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.llm.components import connected_components
+from lessonlens.llm.sampling import sample_per_key
 from lessonlens.session import checkpoint_dir
 
 #: Vectors in a shard, on average, and the most shards of one label.
@@ -119,14 +120,13 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def _centres(rows: DataFrame, per_label: int = 4000) -> dict[int, np.ndarray]:
-    """Centres of each label's shards: k-means over at most `per_label` of its vectors.
+    """Centres of each label's shards: k-means over about `per_label` of its vectors.
 
     As many as its rows need for shards of about SHARD, at most MOST_SHARDS.
     """
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     sample: dict[int, list] = {}
-    for r in rows.withColumn("rank", rank).where(F.col("rank") <= per_label).select("label", "vector").toLocalIterator():
+    for r in sample_per_key(rows.select("id", "label", "vector"), "label", F.xxhash64("id"), per_label).toLocalIterator():
         sample.setdefault(r["label"], []).append(r["vector"])
     centres = {}
     for label, own in sample.items():

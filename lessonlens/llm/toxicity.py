@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessonlens.llm.sampling import sample_per_key
 from lessonlens.session import checkpoint_dir
 
 #: Words for the reader, in English, German, French and Spanish.
@@ -77,7 +78,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, per_l
     """doc_id and score (0 to 1, higher: likelier toxic) of every text, read whole.
 
     `documents` needs doc_id and text; `labels` doc_id and toxic (0 or 1). Lexicon, trees and
-    calibration learn from labels where `learn` holds: at most `per_label` texts of each label,
+    calibration learn from labels where `learn` holds: about `per_label` texts of each label,
     chosen by a hash of their id. A quarter of them calibrates: isotonic regression, weighted by
     the labels' true shares, turns the trees' probability into the share of toxic texts.
 
@@ -87,9 +88,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, per_l
     """
     checkpoint_dir(documents.sparkSession)
     mark = F.xxhash64(F.col("doc_id"))
-    own = Window.partitionBy("toxic")
-    chosen = (labels.where(learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
-              .withColumn("rank", F.row_number().over(own.orderBy(mark, "doc_id"))).where(F.col("rank") <= per_label).drop("rank"))
+    chosen = sample_per_key(labels.where(learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct(), "toxic", mark, per_label)
     totals = {r["toxic"]: r["count"] for r in labels.where(learn & F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("toxic", F.col("toxic").cast("int")).checkpoint()
     taken = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
