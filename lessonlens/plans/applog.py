@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.sources.tables import DateLike, read_table, scan_partition
+from lessonlens.sources.text import read_lines
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
@@ -50,3 +51,8 @@ def event_counts(log: DataFrame) -> DataFrame:
 
 def app_log_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_counts(read_table(spark, data_dir, "app_log"))
+
+
+def count_file_words(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every single-space token in a folder of text files, read line by line."""
+    return count_words(read_lines(spark, path), "value")

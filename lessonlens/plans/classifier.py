@@ -173,6 +173,13 @@ def user_card_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_users(model, users, feature_ranges(spark, data_dir))
 
 
+def user_card_next_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next day's exported users, scored by a model and scaling learned from all of today's."""
+    model = card_model(spark, data_dir, BoostingParams(train_fraction=1.0))
+    users = parse_user_export(read_table(spark, data_dir, "user_export_next"))
+    return score_users(model, users, feature_ranges(spark, data_dir))
+
+
 def round_margins(model: GBTClassificationModel, df: DataFrame) -> DataFrame:
     """``df`` with ``contrib``: each tree's weighted output, in boosting order."""
     out = df

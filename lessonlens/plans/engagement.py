@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.stats import correlation_p_value, pearson
 from lessonlens.sources.tables import read_table
+from lessonlens.sources.text import parse_user_export
 
 NEVER_STARTED = 9999
 REGULAR, NEVER = "regular", "never"
@@ -82,3 +83,26 @@ def cohort_correlation(engagement: DataFrame) -> DataFrame:
 
 def engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_correlation(read_table(spark, data_dir, "engagement"))
+
+
+def engagement_summary(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per exported user: days from sign-up to the first lesson, and lessons and seconds watched
+    per active day. A user who never started a lesson has ``NEVER_STARTED`` days.
+
+    A view belongs to the day it began on, not the day it was loaded.
+    """
+    signed_up = users.groupBy(F.col("uid").cast("bigint").alias("uid")).agg(F.min(F.col("create_date").cast("date")).alias("signup"))
+    lesson = F.col("lesson_id").isNotNull()
+    date = F.to_date("start_time")
+    active = activity.where(F.col("uid").isNotNull()).withColumn("date", date).groupBy("uid").agg(
+        F.count_distinct("date").alias("days"), F.min(F.when(lesson, F.col("date"))).alias("first"),
+        F.count_distinct("date", "lesson_id").alias("lessons"), F.sum("duration").alias("seconds"))
+    per_day = lambda c: F.coalesce(F.col(c) / F.col("days"), F.lit(0.0))
+    return signed_up.join(active, "uid", "left").select(
+        "uid", F.coalesce(F.date_diff("first", "signup"), F.lit(NEVER_STARTED)).alias("diffdays"),
+        per_day("lessons").alias("lessons"), per_day("seconds").alias("duration"))
+
+
+def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement_summary(parse_user_export(read_table(spark, data_dir, "user_export")),
+                              read_table(spark, data_dir, "course_activity"))
