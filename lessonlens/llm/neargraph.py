@@ -16,11 +16,15 @@ from lessonlens.session import checkpoint_dir
 
 #: Vectors in a shard, on average, and the most shards of one label.
 SHARD, MOST_SHARDS = 2000, 256
+#: Vectors that a graph is built over at once; a larger shard is dealt into parts.
+PART = 10_000
 #: Neighbours that a vector keeps, those considered, and how much nearer to a kept neighbour than
 #: to the vector itself another must be to be left out.
 DEGREE, POOL, SLACK = 24, 96, 1.2
 #: Nodes that a search goes on from in each round, besides all those within range.
 BEAM = 4
+#: Nodes of a graph that every search starts from: the medoid and others far from it and each other.
+ENTRIES = 8
 
 _SHARD = "label int, shard int, id long, home boolean, vector array<double>"
 _EDGES = "id long, neighbours array<long>"
@@ -66,10 +70,10 @@ def prune(vectors: np.ndarray, seed: int = 0) -> list[np.ndarray]:
     return np.split(pairs % n, np.searchsorted(pairs // n, np.arange(1, n)))
 
 
-def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarray, entry: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarray, entries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) of cosine `least` or more that a search of the graph meets.
 
-    Each query starts from the entry and its own node. Each round goes on from the BEAM best nodes
+    Each query starts from the entries and its own node. Each round goes on from the BEAM best nodes
     met last and from every node within range, whose neighbours may be in range, too.
     """
     sizes = np.array([len(x) for x in neighbours])
@@ -80,7 +84,7 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarra
     for a in range(0, len(queries), 128):
         own = queries[a:a + 128]
         met = np.zeros((len(own), len(vectors)), bool)
-        who, node = np.repeat(np.arange(len(own)), 2), np.stack([np.full(len(own), entry), own], 1).ravel()
+        who, node = np.repeat(np.arange(len(own)), len(entries) + 1), np.column_stack([np.tile(entries, (len(own), 1)), own]).ravel()
         best = np.full(len(own), -2.0)
         while len(who):
             key = np.unique(who * len(vectors) + node)
@@ -106,6 +110,19 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarra
     return tuple(np.concatenate(found, 1)) if found else (np.zeros(0, np.int64),) * 2
 
 
+def _entries(vectors: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The medoid of the allowed nodes and those that lie farthest from the entries before them."""
+    if not len(allowed):
+        return allowed
+    own = vectors[allowed]
+    chosen = [int((own @ own.mean(0)).argmax())]
+    near = own @ own[chosen[0]]
+    for _ in range(min(ENTRIES, len(own)) - 1):
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, own @ own[chosen[-1]])
+    return allowed[chosen]
+
+
 def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """The smallest node that each of `n` nodes is linked to within one shard."""
     root = np.arange(n)
@@ -142,7 +159,20 @@ def _centres(rows: DataFrame, per_label: int = 4000) -> dict[int, np.ndarray]:
     return centres
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
+def _tasks() -> F.Column:
+    """Where a vector takes part in the search of its shard: the graph of one part, asked by one part.
+
+    It is a target in its own part's graph, whichever part asks. If it asks, it asks every graph.
+    """
+    parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    target = F.transform(parts, lambda k: F.struct(
+        F.col("part").alias("graph"), k.alias("asker"), F.lit(True).alias("target"), (F.col("home") & (k == F.col("part"))).alias("asks")))
+    abroad = F.transform(F.filter(parts, lambda k: F.col("home") & (k != F.col("part"))), lambda k: F.struct(
+        k.alias("graph"), F.col("part").alias("asker"), F.lit(False).alias("target"), F.lit(True).alias("asks")))
+    return F.inline(F.concat(target, abroad))
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART) -> DataFrame:
     """vec_id, n_links and component_id of every row, linked where the cosine is `least` or more.
 
     `vectors` needs vec_id, embedding and label. Rows are compared only within a label; a null
@@ -155,8 +185,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     widened by the neighbours that lie outside. Cosines are computed in double precision, so no
     link is false; `recall` measures what share of the links is found.
 
-    A shard must fit in a task's memory: shards grow beyond SHARD once a label has over
-    MOST_SHARDS * SHARD distinct vectors. An empty table gives an empty one.
+    A tight cluster can hold a third of all vectors, and no centres divide it. A shard of more than
+    `part_size` vectors is therefore dealt into parts by a hash: each part has a graph of its own,
+    and the vectors of each part search the graph of every part, a task for each two parts. A task
+    so holds about two parts at most, however large the shard. An empty table gives an empty one.
     """
     checkpoint_dir(vectors.sparkSession)
     x = F.col("embedding")
@@ -176,20 +208,23 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
             yield pa.RecordBatch.from_pylist([dict(zip(("label", "shard", "id", "home", "vector"), r)) for r in out], shards_arrow)
 
     shards_arrow = pa.schema([("label", pa.int32()), ("shard", pa.int32()), ("id", pa.int64()), ("home", pa.bool_()), ("vector", pa.list_(pa.float64()))])
-    shards = rows.select("label", "id", "vector").mapInArrow(assign, _SHARD).checkpoint()
+    assigned = rows.select("label", "id", "vector").mapInArrow(assign, _SHARD).checkpoint()
+    sizes = assigned.groupBy("label", "shard").agg(F.ceil(F.count("*") / part_size).cast("int").alias("parts"))
+    shards = assigned.join(sizes, ["label", "shard"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
 
     def build(shard: pa.Table) -> pa.Table:
         ids = shard["id"].to_numpy()
         lists = [ids[x] for x in prune(_matrix(shard["vector"]))]
         return pa.table({"id": ids, "neighbours": pa.array(lists, pa.list_(pa.int64()))})
 
-    built = shards.groupBy("label", "shard").applyInArrow(build, _EDGES)
+    built = shards.groupBy("label", "shard", "part").applyInArrow(build, _EDGES)
     graph = built.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")).checkpoint()
-    members = shards.join(graph, "id").select("label", "shard", "id", "home", "vector", "neighbours")
-    outside = (members.where("home").select("label", "shard", F.explode("neighbours").alias("id")).distinct()
+    members = shards.join(graph, "id").select("label", "shard", "part", "parts", "id", "home", "vector", "neighbours")
+    outside = (members.where("home").select("label", "shard", "part", "parts", F.explode("neighbours").alias("id"))
+               .groupBy("label", "shard", "id").agg(F.min("part").alias("part"), F.first("parts").alias("parts"))
                .join(shards.select("label", "shard", "id"), ["label", "shard", "id"], "left_anti")
                .join(rows.select("id", "vector"), "id")
-               .select("label", "shard", "id", F.lit(False).alias("home"), "vector", F.array().cast("array<long>").alias("neighbours")))
+               .select("label", "shard", "part", "parts", "id", F.lit(False).alias("home"), "vector", F.array().cast("array<long>").alias("neighbours")))
 
     def look(shard: pa.Table) -> pa.Table:
         ids, matrix = shard["id"].to_numpy(), _matrix(shard["vector"])
@@ -199,15 +234,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
             place = np.minimum(np.searchsorted(ids[order], own), len(ids) - 1)
             lists.append(order[place[ids[order][place] == own]] if own else np.zeros(0, np.int64))
         copies = dict(zip(ids.tolist(), shard["copies"].to_pylist()))
-        home = np.flatnonzero(shard["home"].to_numpy())
-        medoid = int((matrix @ matrix.mean(0)).argmax())
-        a, b = search(matrix, lists, home, medoid, least)
+        asks, target = shard["asks"].to_numpy(), shard["target"].to_numpy()
+        a, b = search(matrix, lists, np.flatnonzero(asks), _entries(matrix, np.flatnonzero(target)), least)
+        a, b = a[target[b]], b[target[b]]
         links = np.bincount(a, np.array([copies[i] for i in ids[b].tolist()]), len(ids)) if len(a) else np.zeros(len(ids))
         root = ids[_roots(a, b, len(ids))]
-        return pa.table({"id": ids, "root": root, "links": pa.array(np.where(shard["home"].to_numpy(), links, 0).astype(np.int64))})
+        linked = (root != ids) | (links > 0)
+        return pa.table({"id": ids[linked], "root": root[linked], "links": links[linked].astype(np.int64)})
 
     nodes = members.unionByName(outside).join(rows.select("id", "copies"), "id")
-    found = nodes.groupBy("label", "shard").applyInArrow(look, "id long, root long, links long").checkpoint()
+    tasks = nodes.select("label", "shard", "id", "vector", "neighbours", "copies", _tasks())
+    found = tasks.groupBy("label", "shard", "graph", "asker").applyInArrow(look, "id long, root long, links long").checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = (rows.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
@@ -241,6 +278,6 @@ def recall(vectors: DataFrame, found: DataFrame, least: float = 0.93, sample: in
     return sums[0] / sums[1] if sums[1] else 1.0
 
 
-def near_vector_report(vectors: DataFrame) -> DataFrame:
+def near_vector_report(vectors: DataFrame, part_size: int = PART) -> DataFrame:
     """Links and groups, and whether a row stays if one row of each group does."""
-    return near_vectors(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return near_vectors(vectors, part_size=part_size).withColumn("kept", F.col("vec_id") == F.col("component_id"))

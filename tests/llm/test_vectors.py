@@ -38,10 +38,11 @@ def test_top_k_equals_brute_force(spark, made_vectors, monkeypatch):
     assert topk.top_k(table.limit(0), F.lit(True)).collect() == []
 
 
-def test_near_vectors_equal_brute_force(spark, made_vectors, monkeypatch):
+@pytest.mark.parametrize("part_size", [neargraph.PART, 25])
+def test_near_vectors_equal_brute_force(spark, made_vectors, monkeypatch, part_size):
     monkeypatch.setattr(neargraph, "SHARD", 60)
     table = spark.createDataFrame(made_vectors, "vec_id long, embedding array<float>, label int")
-    found = neargraph.near_vector_report(table)
+    found = neargraph.near_vector_report(table, part_size)
     got = {r["vec_id"]: r for r in found.collect()}
     assert len(got) == len(made_vectors)
     unit = {i: (np.array(v, np.float64) / np.linalg.norm(np.array(v, np.float64)), label) for i, v, label in made_vectors if usable(v) and label is not None}
