@@ -20,8 +20,7 @@ FACE_KEY = ["image_id", "face_pos"]
 
 def match_faces(faces: DataFrame, enrolled: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """One row per distinct face: nearest enrolled person if within ``threshold``."""
-    distinct_faces = faces.dropDuplicates(FACE_KEY)
-    nearest = nearest_known(distinct_faces, FACE_KEY, "embedding", enrolled, "person_id", "embedding")
+    nearest = nearest_known(faces, FACE_KEY, "embedding", enrolled, "person_id", "embedding")
     matched = F.coalesce(F.col("distance") <= F.lit(threshold), F.lit(False))
     return nearest.select(*FACE_KEY,
                           F.when(matched, F.col("nearest_id")).alias("person_id"),
@@ -34,6 +33,6 @@ def face_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def face_match_approx(spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    faces = read_table(spark, data_dir, "face_encodings").dropDuplicates(FACE_KEY)
+    faces = read_table(spark, data_dir, "face_encodings")
     enrolled = read_table(spark, data_dir, "enrolled_faces")
     return approx_matches(faces, FACE_KEY, "embedding", enrolled, "person_id", "embedding", threshold)

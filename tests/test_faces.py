@@ -1,9 +1,9 @@
-"""Face matching: chunked exact search equals one broadcast; LSH pairs are true matches."""
+"""Face matching: exact search is the same for any block size; hashed pairs are true matches."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from lessonlens.operators.vectors import nearest_known
+from lessonlens.operators.vectors import hash_candidates, nearest_known
 from lessonlens.plans import faces
 from lessonlens.sources.tables import read_table
 
@@ -21,17 +21,17 @@ def _brute_force_pairs(face_rows, enrolled_rows, threshold):
     return pairs
 
 
-def test_chunked_search_equals_single_broadcast(spark, sf_dir):
+def test_search_in_many_blocks_equals_one_block(spark, sf_dir):
     probes = read_table(spark, sf_dir, "face_encodings").dropDuplicates(["image_id", "face_pos"])
     enrolled = read_table(spark, sf_dir, "enrolled_faces")
     args = (probes, ["image_id", "face_pos"], "embedding", enrolled, "person_id", "embedding")
     whole = {(r.image_id, r.face_pos): (r.nearest_id, r.distance) for r in nearest_known(*args).collect()}
-    chunked = {(r.image_id, r.face_pos): (r.nearest_id, r.distance)
-               for r in nearest_known(*args, max_broadcast_rows=37).collect()}
-    assert whole.keys() == chunked.keys()
+    dealt = {(r.image_id, r.face_pos): (r.nearest_id, r.distance)
+               for r in nearest_known(*args, block_rows=37).collect()}
+    assert whole.keys() == dealt.keys()
     for k, (pid, dist) in whole.items():
-        assert chunked[k][0] == pid
-        assert (dist is None and chunked[k][1] is None) or abs(chunked[k][1] - dist) < 1e-12
+        assert dealt[k][0] == pid
+        assert (dist is None and dealt[k][1] is None) or abs(dealt[k][1] - dist) < 1e-12
 
 
 def test_approx_pairs_are_true_and_recall_is_high(spark, sf_dir):
@@ -48,6 +48,25 @@ def test_approx_pairs_are_true_and_recall_is_high(spark, sf_dir):
     assert len(keys) >= 0.95 * len(truth)
 
 
+def test_few_pairs_become_candidates(spark, sf_dir):
+    face_rows = read_table(spark, sf_dir, "face_encodings").dropDuplicates(["image_id", "face_pos"])
+    enrolled = read_table(spark, sf_dir, "enrolled_faces")
+    pairs = hash_candidates(face_rows, ["image_id", "face_pos"], "embedding", enrolled, "person_id", "embedding")
+    assert pairs.count() < 0.1 * face_rows.count() * enrolled.count()
+
+
+def test_odd_vectors_match_nothing(spark):
+    # Made-up encodings: of another length, with a null element, empty, and a repeated row.
+    probes = spark.createDataFrame(
+        [(1, 0, [0.0, 0.0, 0.0]), (2, 0, [None, 0.0]), (3, 0, []), (4, 0, [0.0, 1.0]), (4, 0, [0.0, 1.0])],
+        "image_id bigint, face_pos int, embedding array<float>")
+    known = spark.createDataFrame([(7, [0.0, 0.0]), (8, None)], "person_id bigint, embedding array<float>")
+    search = lambda k: sorted(tuple(r) for r in nearest_known(
+        probes, ["image_id", "face_pos"], "embedding", k, "person_id", "embedding", block_rows=1).collect())
+    assert search(known) == [(1, 0, None, None), (2, 0, None, None), (3, 0, None, None), (4, 0, 7, 1.0)]
+    assert [r[2] for r in search(known.limit(0))] == [None] * 4
+
+
 def test_null_embedding_is_unmatched(spark):
     # Made-up 2-value encodings: one probe without an encoding.
     probes = spark.createDataFrame(
