@@ -193,9 +193,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
     checkpoint_dir(vectors.sparkSession)
     x = F.col("embedding")
     square = F.aggregate(x, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))
-    usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.forall(x, lambda v: v.isNotNull()) & (square > 0) & (square < float("inf"))
-    unit = F.transform(x, lambda v: v.cast("double") / F.sqrt(square))
-    every = vectors.select("vec_id", F.when(usable, F.col("label").cast("int")).alias("label"), F.when(usable, unit).alias("vector")).checkpoint()
+    # The norm has a column of its own: written inside the lambda, it would be summed anew for each component.
+    normed = vectors.select("vec_id", "label", "embedding", F.sqrt(square).alias("norm"))
+    norm = F.col("norm")
+    usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.forall(x, lambda v: v.isNotNull()) & (norm > 0) & (norm < float("inf"))
+    unit = F.transform(x, lambda v: v.cast("double") / norm)
+    every = normed.select("vec_id", F.when(usable, F.col("label").cast("int")).alias("label"), F.when(usable, unit).alias("vector")).checkpoint()
     rows = every.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")).checkpoint()
     centres = _centres(rows)
 
