@@ -64,7 +64,7 @@ def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int) -> pa.R
     owner: dict[bytes, int] = {}
     for k in np.flatnonzero(again).tolist():
         a, b = edges[k]
-        known[k] = owner.setdefault(data[a:b], doc[k]) != doc[k]
+        known[k] = owner.setdefault(data[a:b], docs[doc[k]]) != docs[doc[k]]
 
     bucket = np.where(known, docs[doc] % buckets, (key % np.uint64(buckets)).astype(np.int64))
     order = np.lexsort((known, bucket))

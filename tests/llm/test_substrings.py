@@ -63,3 +63,10 @@ def test_empty_table_and_rows_without_id(spark):
     rows = spark.createDataFrame([(None, text), (1, text), (2, text), (2, text)], "doc_id long, text string")
     got = sorted((r["doc_id"] or 0, r["n_removed"]) for r in substrings.cut_repeated_words(rows).collect())
     assert got == [(0, 0), (1, 0), (2, 30), (2, 30)]
+
+
+def test_a_repeated_row_without_a_smaller_copy_loses_nothing(spark):
+    text, other = " ".join(map(str, range(30))), " ".join(map(str, range(50, 80)))
+    rows = spark.createDataFrame([(1, other), (2, text), (2, text), (3, text)], "doc_id long, text string").coalesce(1)
+    got = sorted((r["doc_id"], r["n_removed"]) for r in substrings.cut_repeated_words(rows).collect())
+    assert got == [(1, 0), (2, 0), (2, 0), (3, 30)]
