@@ -17,7 +17,7 @@ SECRETS = {"assign": _ASSIGNED, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{
 #: Parts of credentials that are too common to report alone: who signs in, with what, and where.
 PARTS = {
     "identifier": r"(?i:\b(?:user(?:name)?|login|account|client_?id)\b)\x20*[:=]\x20*[^\s,;]+|ASIA[A-Z0-9]{16,}",
-    "key": r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    "key": r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
     "endpoint": r"(?:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\s\"'<>]+",
 }
 KINDS = [*SECRETS, *PARTS]

@@ -43,3 +43,11 @@ def test_masking(spark):
     assert got[0] is None and got[2] == TEXTS[2] and got[3] == "[secret]' 🙂 [secret] x"
     assert got[9] == "[secret] [secret]"
     assert secrets.mask_secrets(rows.limit(0)).collect() == []
+
+
+def test_a_key_assigned_without_a_space_counts_beside_its_id(spark):
+    # Both parts of the credential are made up.
+    text = "AWS_ACCESS_KEY_ID=AKIA" + "Q7" * 8 + "\nAWS_SECRET_ACCESS_KEY=" + "E5f/" * 10 + "\n"
+    rows = spark.createDataFrame([(1, text), (2, "NAME=" + "E5f/" * 10)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(rows).collect()}
+    assert got == {1: "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n", 2: "NAME=" + "E5f/" * 10}
