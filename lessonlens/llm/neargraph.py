@@ -136,6 +136,20 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
+def _compare(vectors: np.ndarray, asking: np.ndarray, targets: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's number of links and the smallest node they lead to, every asking node compared with every target."""
+    n, given = len(vectors), vectors[targets].T
+    links, root = np.zeros(n), np.arange(n)
+    for a in range(0, len(asking), 256):
+        own = asking[a:a + 256]
+        near = vectors[own] @ given >= least
+        if near.any():
+            links[own] = near @ copies[targets]
+            who, node = np.nonzero(near)
+            root = _roots(np.append(np.arange(n), own[who]), np.append(root, targets[node]), n)
+    return links, root
+
+
 def _centres(rows: DataFrame, per_label: int = 4000) -> dict[int, np.ndarray]:
     """Centres of each label's shards: k-means over about `per_label` of its vectors.
 
@@ -160,9 +174,9 @@ def _centres(rows: DataFrame, per_label: int = 4000) -> dict[int, np.ndarray]:
 
 
 def _tasks() -> F.Column:
-    """Where a vector takes part in the search of its shard: the graph of one part, asked by one part.
+    """Where a vector takes part in the search of its shard: one part's vectors, asked by one part.
 
-    It is a target in its own part's graph, whichever part asks. If it asks, it asks every graph.
+    It is a target in its own part, whichever part asks. If it asks, it asks every part.
     """
     parts = F.sequence(F.lit(0), F.col("parts") - 1)
     target = F.transform(parts, lambda k: F.struct(
@@ -186,9 +200,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
     link is false; `recall` measures what share of the links is found.
 
     A tight cluster can hold a third of all vectors, and no centres divide it. A shard of more than
-    `part_size` vectors is therefore dealt into parts by a hash: each part has a graph of its own,
-    and the vectors of each part search the graph of every part, a task for each two parts. A task
-    so holds about two parts at most, however large the shard. An empty table gives an empty one.
+    `part_size` vectors is therefore dealt into parts by a hash, each with a graph of its own. No
+    links lead from one part's graph into another's, so the vectors of two parts are all compared,
+    in blocks: for parts of this size that is quicker than a search that starts far away, and misses
+    nothing. A task so holds about two parts at most, however large the shard. An empty table gives
+    an empty one.
     """
     checkpoint_dir(vectors.sparkSession)
     x = F.col("embedding")
@@ -229,21 +245,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
                .join(rows.select("id", "vector"), "id")
                .select("label", "shard", "part", "parts", "id", F.lit(False).alias("home"), "vector", F.array().cast("array<long>").alias("neighbours")))
 
-    def look(shard: pa.Table) -> pa.Table:
-        ids, matrix = shard["id"].to_numpy(), _matrix(shard["vector"])
+    def look_inside(ids: np.ndarray, matrix: np.ndarray, shard: pa.Table, copies: np.ndarray, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(ids)
         lists = []
         for own in shard["neighbours"].to_pylist():
             place = np.minimum(np.searchsorted(ids[order], own), len(ids) - 1)
             lists.append(order[place[ids[order][place] == own]] if own else np.zeros(0, np.int64))
-        copies = dict(zip(ids.tolist(), shard["copies"].to_pylist()))
-        asks, target = shard["asks"].to_numpy(), shard["target"].to_numpy()
-        a, b = search(matrix, lists, np.flatnonzero(asks), _entries(matrix, np.flatnonzero(target)), least)
-        a, b = a[target[b]], b[target[b]]
-        links = np.bincount(a, np.array([copies[i] for i in ids[b].tolist()]), len(ids)) if len(a) else np.zeros(len(ids))
-        root = ids[_roots(a, b, len(ids))]
-        linked = (root != ids) | (links > 0)
-        return pa.table({"id": ids[linked], "root": root[linked], "links": links[linked].astype(np.int64)})
+        a, b = search(matrix, lists, asking, _entries(matrix, np.arange(len(ids))), least)
+        return np.bincount(a, copies[b], len(ids)), _roots(a, b, len(ids))
+
+    def look(shard: pa.Table) -> pa.Table:
+        ids, matrix = shard["id"].to_numpy(), _matrix(shard["vector"])
+        copies, asks, target = (shard[c].to_numpy() for c in ("copies", "asks", "target"))
+        if target.all():
+            links, root = look_inside(ids, matrix, shard, copies, np.flatnonzero(asks))
+        else:
+            links, root = _compare(matrix, np.flatnonzero(asks), np.flatnonzero(target), copies, least)
+        linked = (root != np.arange(len(ids))) | (links > 0)
+        return pa.table({"id": ids[linked], "root": ids[root[linked]], "links": links[linked].astype(np.int64)})
 
     nodes = members.unionByName(outside).join(rows.select("id", "copies"), "id")
     tasks = nodes.select("label", "shard", "id", "vector", "neighbours", "copies", _tasks())

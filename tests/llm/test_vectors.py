@@ -56,3 +56,12 @@ def test_near_vectors_equal_brute_force(spark, made_vectors, monkeypatch, part_s
     assert sum(got[i]["component_id"] == least[i] for i in got) >= 0.99 * len(got)
     assert neargraph.recall(table, found.drop("kept"), sample=50) >= 0.95
     assert neargraph.near_vectors(table.limit(0)).collect() == []
+
+
+def test_small_groups_are_found_across_large_parts(spark, monkeypatch):
+    monkeypatch.setattr(neargraph, "SHARD", 10_000)
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(2500, 64))
+    data = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    assert neargraph.recall(table, neargraph.near_vectors(table, part_size=2500)) >= 0.99
