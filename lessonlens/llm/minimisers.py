@@ -2,11 +2,23 @@
 
 Consecutive windows mostly share theirs, so a run of them can travel as one string to the
 bucket of that hash, and equal windows of different documents still meet there.
+
+A phrase that many documents hold amid different words would bring them all to one bucket.
+Common phrases are therefore minimisers only of windows that hold nothing else.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Characters of text that are searched for common phrases, about, and those taken from one place.
+SAMPLE, PIECE = 8 << 20, 8192
+#: How often a phrase must be met there at least to be common; below that it may be chance.
+OFTEN = 30
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -51,3 +63,28 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
         have *= 2
     rest = width - have
     return np.minimum(x[:-rest], x[rest:]) if rest else x
+
+
+def common_grams(documents: DataFrame, hashed: Callable[[bytes], np.ndarray], share: float) -> np.ndarray:
+    """The first 20 bits of the hashes that make up more than `share` of all, from a sample of the texts.
+
+    They only decide where windows meet, never whether they are equal. `documents` is read twice.
+    """
+    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    places = F.sequence(F.lit(0), F.floor(F.length("text") / PIECE).cast("int"))
+    some = F.filter(places, lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(max(1, size // SAMPLE))) == 0)
+    pieces = documents.select(F.explode(F.transform(some, lambda k: F.substring("text", k * PIECE + 1, F.lit(PIECE)))).alias("piece"))
+    texts = [r["piece"].encode() for r in pieces.collect()]
+    counts = np.zeros(1 << 20, np.int64)
+    for a in range(0, len(texts), 256):
+        counts += np.bincount((hashed(b" ".join(texts[a:a + 256])) >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+    return np.flatnonzero(counts > max(OFTEN, share * counts.sum()))
+
+
+def common_last(hashes: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    """The hashes in an order of their own: those that `common_grams` gave come after all others."""
+    if common is None or not len(common):
+        return hashes
+    last = np.zeros(1 << 20, np.uint64)
+    last[common] = np.uint64(1 << 63)
+    return (hashes >> np.uint64(1)) | last[(hashes >> np.uint64(44)).astype(np.int64)]

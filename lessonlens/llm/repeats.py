@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.llm.batches import cuts_of, spread, squeezed, texts_by_size, unsqueezed
-from lessonlens.llm.minimisers import eights, mix, sliding_min
+from lessonlens.llm.minimisers import common_grams, common_last, eights, mix, sliding_min
 from lessonlens.llm.spans import SPANS, covered, span_table, with_spans
 
 #: Bytes whose joint hash can be a minimiser.
@@ -32,7 +32,13 @@ _RUNS = "bucket int, docs binary, starts binary, sizes binary, keys binary, byte
 _RUNS_ARROW = pa.schema([("bucket", pa.int32()), *((x, pa.binary()) for x in ("docs", "starts", "sizes", "keys", "bytes"))])
 
 
-def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int) -> pa.RecordBatch:
+def _grams(data: bytes) -> np.ndarray:
+    """A hash of each GRAM bytes."""
+    eight = eights(data)
+    return mix(eight[:-8] * _ODD + mix(eight[8:]))[: max(0, len(data) - GRAM + 1)]
+
+
+def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int, common: np.ndarray | None = None) -> pa.RecordBatch:
     """The packed runs of some documents, one row for each bucket.
 
     A run that repeats an earlier one here needs no bucket to judge it: its row has no bytes,
@@ -44,9 +50,7 @@ def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int) -> pa.R
     docs = np.array([ids[k] for k in order], np.int64)
     counts = np.array([len(texts[k]) for k in order])
     data = b"".join([texts[k] for k in order])
-    eight = eights(data)
-    gram = mix(eight[:-8] * _ODD + mix(eight[8:]))[: len(data) - GRAM + 1]
-    del eight
+    gram = common_last(_grams(data), common)
     # The smallest hash, and among equal ones the first place: one number holds both.
     place = (sliding_min((gram & ~_PLACE) | np.arange(len(gram), dtype=np.uint64), window - GRAM + 1) & _PLACE).astype(np.int64)
     first = np.cumsum(counts) - counts
@@ -211,20 +215,23 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 100, buckets: int | N
     with nothing. An empty table gives an empty one.
 
     buckets: how many parts the strings are judged in, by default four for each shuffle
-    partition. One part must fit in a task's memory.
+    partition. One part must fit in a task's memory. Phrases that would bring more than a part's
+    share of the text together are found beforehand in a sample, and strings meet by others.
     """
     if window < 2 * GRAM:
         raise ValueError(f"a window needs at least {2 * GRAM} bytes")
     buckets = buckets or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    texts = documents.select("doc_id", "text")
+    common = common_grams(texts, _grams, 2 / (window - GRAM + 2) / buckets)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in texts_by_size(batches, CHUNK):
-            yield _runs(ids, texts, window, buckets)
+        for ids, own in texts_by_size(batches, CHUNK):
+            yield _runs(ids, own, window, buckets, common)
 
     def judge(runs: pa.Table) -> pa.Table:
         return _repeats(runs, window)
 
-    texts = documents.select("doc_id", "text")
     spans = texts.mapInArrow(pack, _RUNS).groupBy("bucket").applyInArrow(judge, SPANS)
     return with_spans(texts, spans, "__spans").mapInArrow(
         _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

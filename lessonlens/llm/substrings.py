@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.llm.batches import cuts_of, spread, squeezed, texts_by_size, unsqueezed
-from lessonlens.llm.minimisers import eights, grams, sliding_min, word_hashes
+from lessonlens.llm.minimisers import common_grams, common_last, eights, grams, sliding_min, word_hashes
 from lessonlens.llm.spans import SPANS, covered, span_table, with_spans
 
 #: Words whose joint hash can be a minimiser: enough that unrelated texts rarely share one.
@@ -29,7 +29,19 @@ _RUNS = "bucket int, docs binary, starts binary, sizes binary, keys binary, word
 _RUNS_ARROW = pa.schema([("bucket", pa.int32()), *((x, pa.binary()) for x in ("docs", "starts", "sizes", "keys", "words"))])
 
 
-def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int) -> pa.RecordBatch:
+def _grams(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each GRAM words, and where each word starts and ends; single spaces part the words."""
+    ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) == 32), len(data))
+    starts = np.append(0, ends[:-1] + 1)
+    return grams(word_hashes(eights(data), starts, ends), GRAM), starts, ends
+
+
+def _sampled(data: bytes) -> np.ndarray:
+    words = data.split()
+    return _grams(b" ".join(words))[0] if len(words) >= GRAM else np.zeros(0, np.uint64)
+
+
+def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int, common: np.ndarray | None = None) -> pa.RecordBatch:
     """The packed runs of some documents, one row for each bucket.
 
     A run that repeats one of a smaller document here needs no bucket to judge it: its row has
@@ -43,9 +55,8 @@ def _runs(ids: list[int], texts: list[bytes], window: int, buckets: int) -> pa.R
     data = b" ".join([b" ".join(w) for _, w in split])
     docs = np.array([i for i, _ in split], np.int64)
     del split
-    ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) == 32), len(data))
-    starts = np.append(0, ends[:-1] + 1)
-    least = sliding_min(grams(word_hashes(eights(data), starts, ends), GRAM), window - GRAM + 1)
+    hashes, starts, ends = _grams(data)
+    least = sliding_min(common_last(hashes, common), window - GRAM + 1)
     first = np.cumsum(counts) - counts
     at = spread(first, counts - window + 1)
     doc = np.repeat(np.arange(len(docs)), counts - window + 1)
@@ -150,20 +161,24 @@ def cut_repeated_words(documents: DataFrame, window: int = 13, buckets: int | No
     Without doc_id a row is compared with nothing. An empty table gives an empty one.
 
     buckets: how many parts the windows are judged in, by default four for each shuffle
-    partition. One part must fit in a task's memory.
+    partition. One part must fit in a task's memory. Phrases that would bring more than a part's
+    share of the text together are found beforehand in a sample, and windows meet by others.
     """
     if window <= GRAM:
         raise ValueError(f"a window needs over {GRAM} words")
     buckets = buckets or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    read = documents.select("doc_id", "text")
+    common = common_grams(read, _sampled, 2 / (window - GRAM + 2) / buckets)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in texts_by_size(batches, CHUNK):
-            yield _runs(ids, texts, window, buckets)
+            yield _runs(ids, texts, window, buckets, common)
 
     def judge(runs: pa.Table) -> pa.Table:
         return _repeats(runs, window)
 
-    runs = documents.select("doc_id", "text").mapInArrow(pack, _RUNS)
+    runs = read.mapInArrow(pack, _RUNS)
     spans = runs.groupBy("bucket").applyInArrow(judge, SPANS)
     kept = [f for f in documents.schema if f.name not in ("text", "n_words", "n_removed")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string, n_words long, n_removed long"])
