@@ -53,17 +53,17 @@ def link_parts(spans: DataFrame, reach: int = 300) -> DataFrame:
 
     An identifier or endpoint is completed by a key or secret, a key by an identifier, an
     endpoint or an access id. Texts are divided into scopes of `reach` characters; a span is
-    joined with those of its own scope and the two beside it, and their distance decides.
+    joined with those of all scopes it covers and the two beside them, and the gap from the end of
+    one to the start of the other decides.
     """
     whole, part = F.col("kind").isin(*SECRETS), F.col("kind").isin(*PARTS)
-    scope = F.floor(F.col("start") / reach)
+    first, last = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
     opens = F.col("kind").isin("identifier", "endpoint", "access")
-    other = spans.select("doc_id", F.col("start").alias("at"), opens.alias("opens"),
-                         F.explode(F.array(scope - 1, scope, scope + 1)).alias("scope"))
+    other = spans.select("doc_id", "start", "end", opens.alias("opens"), F.explode(F.sequence(first - 1, last + 1)).alias("scope"))
     near = ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.scope") == F.col("b.scope"))
-            & (F.abs(F.col("a.start") - F.col("b.at")) <= reach) & (F.col("b.opens") == (F.col("a.kind") == "key")))
-    linked = spans.where(part).withColumn("scope", scope).alias("a").join(other.alias("b"), near, "left_semi")
-    return spans.where(whole).unionByName(linked.select("doc_id", "kind", "start", "end"))
+            & (F.greatest(F.col("a.start") - F.col("b.end"), F.col("b.start") - F.col("a.end")) <= reach) & (F.col("b.opens") == (F.col("a.kind") == "key")))
+    linked = spans.where(part).withColumn("scope", F.explode(F.sequence(first, last))).alias("a").join(other.alias("b"), near, "left_semi")
+    return spans.where(whole).unionByName(linked.select("doc_id", "kind", "start", "end").distinct())
 
 
 def scan(documents: DataFrame) -> DataFrame:

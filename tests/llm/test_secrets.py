@@ -51,3 +51,11 @@ def test_a_key_assigned_without_a_space_counts_beside_its_id(spark):
     rows = spark.createDataFrame([(1, text), (2, "NAME=" + "E5f/" * 10)], "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(rows).collect()}
     assert got == {1: "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n", 2: "NAME=" + "E5f/" * 10}
+
+
+def test_a_key_right_after_a_long_endpoint_counts(spark):
+    # The address and the key are made up.
+    address, key = "https://example.com/" + "path/" * 150, "G8h+" * 10
+    rows = spark.createDataFrame([(1, f"{address} {key}"), (2, f"{address} {'x ' * 160}{key}")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(rows).collect()}
+    assert got == {1: "[secret] [secret]", 2: f"{address} {'x ' * 160}{key}"}
