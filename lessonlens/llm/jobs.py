@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.llm import bytepairs, language, neargraph, packing, repeats, secrets, simhash, substrings, topk, toxicity
+from lessonlens.llm import alignment, bytepairs, language, lexical, neargraph, packing, pieces, repeats, secrets, simhash, substrings, topk, toxicity
 
 
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +56,18 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 rows with the highest inner product for every row whose id 20 divides."""
     return topk.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    return lexical.ranked_search(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how common these links are."""
+    return alignment.alignment(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again."""
+    return pieces.round_trip_report(spark.read.parquet(f"{folder}/documents.parquet"))
