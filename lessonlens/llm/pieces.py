@@ -25,9 +25,9 @@ from lessonlens.llm.batches import spread
 
 SPACE = "▁"
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Characters of text that a task encodes at once.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 
 codecs.register_error("each byte", lambda e: ("�", e.start + 1))
 
@@ -44,15 +44,15 @@ def merge(word: str, scores: dict[str, float]) -> list[str]:
 
 
 class Agreements(dict):
-    """Whether two pieces can follow each other; (None, piece): whether a word can begin with it."""
+    """Whether two pieces can follow each other, by `before * width + piece`; before -1: at a word's beginning."""
 
-    def __init__(self, scores: dict[str, float]):
+    def __init__(self, texts: list[str], scores: dict[str, float]):
         super().__init__()
-        self.scores = scores
+        self.texts, self.scores = texts, scores
 
-    def __missing__(self, pair: tuple[str | None, str]) -> bool:
-        before, piece = pair
-        parts = [piece] if before is None else [before, piece]
+    def __missing__(self, pair: int) -> bool:
+        before, piece = divmod(pair, len(self.texts))
+        parts = [self.texts[i] for i in (before, piece) if i >= 0]
         found = self[pair] = merge("".join(parts), self.scores) == parts
         return found
 
@@ -64,42 +64,42 @@ class Pieces:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(self.model.vocab_size())
         text = [self.model.id_to_piece(i) for i in every]
-        self.bytes = {int(text[i][1:-1], 16): i for i in every if self.model.is_byte(i)}
-        if len(self.bytes) < 256:
+        byte = {int(text[i][1:-1], 16): i for i in every if self.model.is_byte(i)}
+        if len(byte) < 256:
             raise ValueError("the model has no byte fallback")
         plain = [i for i in every if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
-        self.ids = {text[i]: i for i in plain}
-        self.agree = Agreements({text[i]: self.model.get_score(i) for i in plain})
+        alone = sorted({c for i in plain for c in text[i]} - {text[i] for i in plain})  # characters that only longer pieces have
+        self.bytes = [byte[b] for b in range(256)]
+        self.texts = text + alone
+        self.ids = [(i,) for i in every] + [tuple(self.bytes[b] for b in c.encode()) for c in alone]
+        self.sizes = [len(t) for t in self.texts]
+        self.agree = Agreements(self.texts, {text[i]: self.model.get_score(i) for i in plain})
         self.ends = ahocorasick.Automaton()
-        for i in plain:
-            self.ends.add_word(text[i], text[i])
-        for c in {c for i in plain for c in text[i]} - self.ids.keys():  # characters that only longer pieces have
-            self.ends.add_word(c, c)
+        for i in [*plain, *range(len(text), len(self.texts))]:
+            self.ends.add_word(self.texts[i], i)
         self.ends.make_automaton()
         #: No piece goes on past a space, unless the vocabulary has one that does.
         self.words = re.compile(".+" if any(re.search(f"[^{SPACE}]{SPACE}", text[i]) for i in plain) else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
-        self.surface = [b"" if self.model.is_control(i) else text[i].replace(SPACE, " ").encode() for i in every]
-        for byte, i in self.bytes.items():
-            self.surface[i] = bytes([byte])
-        self.surface[self.model.unk_id()] = " ⁇ ".encode()
-        self.known: dict[str, list[int]] = {}
-
-    def encode_word(self, word: str) -> list[int]:
+        surface = [b"" if self.model.is_control(i) else text[i].replace(SPACE, " ").encode() for i in every]
+        for b, i in byte.items():
+            surface[i] = bytes([b])
+        surface[self.model.unk_id()] = " ⁇ ".encode()
+        self.surface = pa.array(surface, pa.large_binary())
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of a word without inner spaces: one step for each piece that ends in it."""
-        last: list[str | None] = [None] * len(word)
-        agree = self.agree
+        last = [-1] * (len(word) + 1)  # the last piece of each prefix; -1: none, as before the first character
+        agree, sizes, width = self.agree, self.sizes, len(self.sizes)
         for end, piece in self.ends.iter(word):
-            if last[end] is None:
-                start = end - len(piece)
-                if agree[last[start] if start >= 0 else None, piece]:
-                    last[end] = piece
-        ids, at = [], len(word) - 1
+            if last[end] < 0 and agree[last[end - sizes[piece]] * width + piece]:
+                last[end] = piece
+        parts, at = [], len(word) - 1
         while at >= 0:
-            piece = last[at] or word[at]
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
-            at -= len(piece)
-        return ids[::-1]
+            piece = last[at]
+            parts.append(self.ids[piece] if piece >= 0 else [self.bytes[b] for b in word[at].encode()])
+            at -= sizes[piece] if piece >= 0 else 1
+        return tuple(i for ids in reversed(parts) for i in ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each has. Each distinct word is encoded once."""
@@ -121,12 +121,20 @@ class Pieces:
         ends = np.append(0, np.cumsum(sizes[index]))[np.append(0, np.cumsum(counts))]
         return flat[spread((np.cumsum(sizes) - sizes)[index], sizes[index])], np.diff(ends)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids: bytes that form no character are U+FFFD each, control ids nothing."""
-        parts = [self.surface[i] for i in ids]
-        first = next((i for i in ids if not self.model.is_control(i)), None)
-        text = b"".join(parts).decode(errors="each byte")
-        return text[1:] if first is not None and self.model.id_to_piece(first)[0] == SPACE else text
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts of some ids, `counts` for each: bytes that form no character are U+FFFD each, control ids nothing."""
+        if not len(ids):
+            return [""] * len(counts)
+        found = self.surface.take(pa.array(ids))
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(ids) + 1)
+        at, data = np.append(0, np.cumsum(counts)), memoryview(found.buffers()[2])
+        texts = [str(data[x:y], "utf-8", "each byte") for x, y in zip(ends[at[:-1]].tolist(), ends[at[1:]].tolist())]
+        return [t[1:] if t and self._begins(ids[k:k + n]) else t for t, k, n in zip(texts, at.tolist(), counts.tolist())]
+
+    def _begins(self, ids: np.ndarray) -> bool:
+        """Whether the first piece begins with the space that encoding puts before a text."""
+        first = next((int(i) for i in ids if not self.model.is_control(int(i))), None)
+        return first is not None and self.texts[first][0] == SPACE
 
 
 @lru_cache(2)
@@ -140,15 +148,16 @@ def _read(path: str | None) -> bytes:
         return file.read()
 
 
-def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
+def encode(documents: DataFrame, path: str | None = None, back: bool = False) -> DataFrame:
     """doc_id and ids (array of int) of each text by the BPE model at `path`, then its end id.
 
     path: piece_bpe_32k.model in the folder TOKENIZER_DIR unless given. The ids are those that the
     sentencepiece library gives. Null and empty texts are the end id alone. Repeated rows and rows
     without doc_id are encoded like others; further columns are ignored. A text is never cut: a
-    word of any length takes time and memory in proportion to it.
+    word of any length takes time and memory in proportion to it. back: decode the ids at once, to `decoded`.
     """
     model = _read(path)
+    columns = "doc_id long, ids array<int>" + ", decoded string" * back
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_pieces(model)
@@ -162,12 +171,13 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
                     size += len(texts[stop])
                     stop += 1
                 ids, counts = own.encode(texts[begin:stop])
-                ids = np.insert(ids, np.cumsum(counts), end)
-                edges = pa.array(np.append(0, np.cumsum(counts + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][begin:stop], pa.ListArray.from_arrays(edges, pa.array(ids, pa.int32()))], ["doc_id", "ids"])
+                ids, counts = np.insert(ids, np.cumsum(counts), end), counts + 1
+                out = [batch["doc_id"][begin:stop], pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))]
+                out += [pa.array(own.decode(ids, counts), pa.string())] * back
+                yield pa.RecordBatch.from_arrays(out, ["doc_id", "ids", "decoded"][:len(out)])
                 begin = stop
 
-    return documents.select("doc_id", "text").mapInArrow(apply, "doc_id long, ids array<int>")
+    return documents.select("doc_id", "text").mapInArrow(apply, columns)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -177,7 +187,8 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_pieces(model)
         for batch in batches:
-            texts = [own.decode(ids or []) for ids in batch["ids"].to_pylist()]
+            ids = batch["ids"]
+            texts = own.decode(ids.flatten().to_numpy(), np.array(ids.value_lengths().fill_null(0), np.int64))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(apply, "doc_id long, ids array<int>, decoded string")
@@ -186,6 +197,6 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 def round_trip_report(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Per document: how many ids it has, and digests of the ids and of the text they decode to."""
     digest = lambda column: F.sha2(column.cast("binary"), 256)
-    return decode(encode(documents, path), path).select(
+    return encode(documents, path, back=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join("ids", " ")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))

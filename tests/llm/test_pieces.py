@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -51,9 +52,8 @@ def test_a_very_long_word(library, own):
 def test_any_ids_are_decoded(library, own):
     """Also bytes that form no character, and control ids."""
     rng = random.Random(6)
-    for _ in range(3000):
-        ids = [rng.randrange(rng.choice([270, 32000])) for _ in range(rng.randint(0, 8))]
-        assert own.decode(ids) == library.decode(ids)
+    ids = [[rng.randrange(rng.choice([270, 32000])) for _ in range(rng.randint(0, 8))] for _ in range(3000)]
+    assert own.decode(np.array([i for x in ids for i in x]), np.array([len(x) for x in ids])) == [library.decode(x) for x in ids]
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
