@@ -27,7 +27,7 @@ from lessonlens.llm.packing import load_byte_bpe
 from lessonlens.session import checkpoint_dir
 
 #: Characters of a text that one task aligns, and characters of many texts aligned at once.
-RANGE, CHUNK = 1 << 16, 4 << 20
+RANGE, CHUNK = 1 << 16, 2 << 20
 #: Fragments joined by one task.
 JOINED = 16
 #: Set in the last token of a group.
