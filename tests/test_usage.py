@@ -123,3 +123,31 @@ def test_partition_overwrite_is_idempotent_and_clears_empty_periods(spark):
     drop_partitions(spark, table, "2017-01-01", "2017-01-01")
     drop_partitions(spark, table, "2017-05-01", "2017-05-02")  # absent partitions are fine
     assert [tuple(r) for r in partition_counts(spark, table).collect()] == [(D(2017, 1, 3), 1)]
+
+
+def test_two_run_dates_in_a_row_do_not_mix(spark, sf_dir):
+    """The table keeps both runs' windows; each run returns its own."""
+    table = "default.usage_two_runs_test"
+    first = usage.usage_report_weekly(spark, sf_dir, "2017-07-05", "2017-06-20", table).collect()
+    assert {r.report_date for r in first} == {D(2017, 7, 4), D(2017, 6, 27)}
+    second = usage.usage_report_weekly(spark, sf_dir, "2017-07-02", "2017-06-20", table).collect()
+    assert {r.report_date for r in second} == {D(2017, 7, 1), D(2017, 6, 24)}
+    assert spark.table(table).select("report_date").distinct().count() == 4
+
+
+def test_a_later_start_adds_the_missed_days_only(spark, sf_dir, tmp_path):
+    """The second start runs in a session of its own and knows the table by its folder alone."""
+    folder = str(tmp_path / "report")
+    files = lambda: {p: p.stat().st_mtime_ns for p in tmp_path.rglob("report_date=*/*.parquet")}
+    assert len(usage.catch_up_daily(spark, sf_dir, folder, "2017-07-02", "2017-06-28")) == 4
+    before = files()
+    later = spark.newSession()
+    later.conf.set("spark.sql.session.timeZone", "UTC")
+    assert usage.catch_up_daily(later, sf_dir, folder, "2017-07-05", "2017-06-28") == [D(2017, 7, 2), D(2017, 7, 3), D(2017, 7, 4)]
+    after = files()
+    assert before.items() <= after.items() and {p.parent.name[-2:] for p in after.keys() - before.keys()} == {"02", "03", "04"}
+    assert usage.catch_up_daily(spark, sf_dir, folder, "2017-07-05", "2017-06-28") == [] and files() == after
+    rows = lambda run_date: usage.usage_report_daily(spark, sf_dir, run_date, "2017-06-28", "default.catch_up_test")
+    kept = spark.read.parquet(folder).select(*usage.REPORT_COLUMNS)
+    assert kept.where("report_date < '2017-07-02'").exceptAll(rows("2017-07-02")).count() == 0
+    assert kept.where("report_date >= '2017-07-02'").exceptAll(rows("2017-07-05")).count() == 0
