@@ -28,16 +28,45 @@ def test_top_k_equals_brute_force(spark, made_vectors, monkeypatch):
     monkeypatch.setattr(topk, "QUERIES", 20)
     table = spark.createDataFrame(made_vectors, "vec_id long, embedding array<float>, label int")
     got = {}
-    for r in topk.top_k(table, F.col("vec_id") % 20 == 0, k=7).collect():
+    for r in sorted(topk.top_k(table, F.col("vec_id") % 20 == 0, k=7).collect()):
         got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
-    data = {i: np.floor(64 * np.array(v, np.float64)).astype(int) for i, v, _ in made_vectors if usable(v, True)}
-    for q in [i for i in data if i % 20 == 0]:
-        best = sorted((-int(v @ data[q]), i) for i, v in data.items() if i != q)[:7]
-        assert sorted(got.pop(q)) == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
-    assert not got
+    assert got == plain_top_k(made_vectors, 7)
     assert topk.top_k(table.limit(0), F.lit(True)).collect() == []
 
 
+def plain_top_k(rows, k):
+    """Every query's scores with all vectors of its length."""
+    data = {i: np.floor(64 * np.array(v, np.float64)).astype(int) for i, v, _ in rows if usable(v, True)}
+    want = {}
+    for q in [i for i in data if i % 20 == 0]:
+        best = sorted((-int(v @ data[q]), i) for i, v in data.items() if i != q and len(v) == len(data[q]))[:k]
+        if best:
+            want[q] = [(rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    return want
+
+
+def test_each_length_is_searched_by_itself(spark, made_vectors):
+    """Stray vectors of other lengths, some alone, some all zero, change nothing for the others."""
+    rows = made_vectors + [(20_000, [1.0], 1), (20_020, [1.0, 2.0], 1), (20_021, [3.0, 0.5], 1), (20_040, [0.0] * 3, 1), (20_041, [0.0] * 3, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {}
+    for r in sorted(topk.top_k(table.withColumn("score", F.lit(1)).withColumn("far", F.lit("x")), F.col("vec_id") % 20 == 0, k=5).collect()):
+        got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    assert got == plain_top_k(rows, 5)
+
+
+def test_the_pivot_table_rules_out_most_candidates():
+    """Vectors without any clusters: well under half of the scores are computed."""
+    rng = np.random.default_rng(9)
+    data = np.floor(64 * rng.normal(size=(4000, 64)) / 8)
+    pivots, ids = topk.pick_pivots(data[:500], 0.75), np.arange(4000)
+    given = ids, data, topk.distances(data, pivots)
+    top, scores, seen = topk.best_of(tuple(x[:300] for x in given), given, pivots, 20)
+    exact = data[:300] @ data.T
+    exact[ids[:300], ids[:300]] = -np.inf
+    assert (np.sort(scores, 1) == np.sort(exact, 1)[:, -20:]).all() and seen < 0.4 * exact.size
+
+
 @pytest.mark.parametrize("part_size", [neargraph.PART, 25])
 def test_near_vectors_equal_brute_force(spark, made_vectors, monkeypatch, part_size):
     monkeypatch.setattr(neargraph, "SHARD", 60)
