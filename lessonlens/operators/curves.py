@@ -42,9 +42,10 @@ def fit_polynomial(points: DataFrame, keys: list[str], x: str, y: str, degree: C
               .withColumn("half_width", F.greatest((F.col("_hi") - F.col("_lo")) / 2, F.lit(1.0)))
               .select(*keys, "degree", "center", "half_width"))
     u = (F.col(x) - F.col("center")) / F.col("half_width")
-    sums = [F.sum(F.pow(u, k)).alias(f"s{k}") for k in range(2 * MAX_DEGREE + 1)]
-    sums += [F.sum(F.col(y) * F.pow(u, k)).alias(f"t{k}") for k in range(MAX_DEGREE + 1)]
-    moments = (usable.join(bounds, keys)
+    power = F.col("_powers")
+    sums = [F.sum(power[k]).alias(f"s{k}") for k in range(2 * MAX_DEGREE + 1)]
+    sums += [F.sum(F.col(y) * power[k]).alias(f"t{k}") for k in range(MAX_DEGREE + 1)]
+    moments = (usable.join(bounds, keys).withColumn("_powers", powers(u, 2 * MAX_DEGREE))
                .groupBy(*keys, "degree", "center", "half_width").agg(*sums))
     key_fields = [f for f in moments.schema.fields if f.name in keys]
     schema = StructType(key_fields + [StructField("degree", IntegerType()),

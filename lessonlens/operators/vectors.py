@@ -56,6 +56,16 @@ def _nearest(probes: np.ndarray, known: np.ndarray, tile_elements: int) -> tuple
     return place, low
 
 
+def deal(rows: DataFrame, slices: int, blocks: int) -> DataFrame:
+    """``rows`` in ``slices`` of equal size, a copy of each for every block: adds slice and block.
+
+    Slices are dealt by row number, so rows that repeat one key spread over them, too. Rows are
+    numbered before they are copied: numbers of copies would put them into few slices.
+    """
+    numbered = rows.withColumn("slice", F.monotonically_increasing_id() % slices)
+    return numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+
 def nearest_known(probes: DataFrame, keys: list[str], vec_col: str, known: DataFrame,
                   known_id: str, known_vec: str, block_rows: int = BLOCK_ROWS,
                   tile_elements: int = TILE_ELEMENTS) -> DataFrame:
@@ -66,10 +76,7 @@ def nearest_known(probes: DataFrame, keys: list[str], vec_col: str, known: DataF
     """
     slices = max(1, math.ceil(probes.count() / block_rows))
     blocks = max(1, math.ceil(known.count() / block_rows))
-    # Slices are dealt by row number, so rows that repeat one key spread over them, too.
-    asked = probes.select(*keys, F.col(vec_col).alias("vector"),
-                          (F.monotonically_increasing_id() % slices).alias("slice"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asked = deal(probes.select(*keys, F.col(vec_col).alias("vector")), slices, blocks)
     enrolled = known.where(F.col(known_vec).isNotNull()).select(
         F.col(known_id).cast("long").alias("id"), F.col(known_vec).alias("vector"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"),

@@ -59,28 +59,30 @@ AUDIT_COLUMNS = ["day", "rows", "repeated_rows", "null_uid", "null_lesson", "nul
 def quality_audit(activity: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per load day: repeats, null counts, courses missing from every snapshot, late rows.
 
-    Exact repeats are found by grouping on all six columns (nulls compare equal), which
-    also shrinks the input before the join with the known course ids.
+    Exact repeats are found by grouping on all six columns (nulls compare equal). The rows are
+    then summed up by day and course, so only those sums meet the known course ids.
     """
     known = snapshots.select("course_id").distinct().withColumn("known", F.lit(True))
     groups = activity.groupBy(*ACTIVITY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    flagged = groups.join(known, "course_id", "left")
     copies = F.col("copies")
 
     def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("bigint")
+        return F.sum(F.when(cond, copies).otherwise(0))
 
     late = is_late()
-    return flagged.groupBy("day").agg(
-        F.sum(copies).cast("bigint").alias("rows"),
-        (F.sum(copies) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+    sums = groups.groupBy("day", "course_id").agg(
+        F.sum(copies).alias("rows"),
+        (F.sum(copies) - F.count(F.lit(1))).alias("repeated_rows"),
         rows_where(F.col("uid").isNull()).alias("null_uid"),
         rows_where(F.col("lesson_id").isNull()).alias("null_lesson"),
         rows_where(F.col("duration").isNull()).alias("null_duration"),
-        rows_where(F.col("known").isNull()).alias("unknown_course"),
         rows_where(late).alias("late_rows"),
-        F.coalesce(F.max(F.when(late, late_days())), F.lit(0)).cast("int").alias("max_late_days"),
-    ).select(*AUDIT_COLUMNS)
+        F.max(F.when(late, late_days()).otherwise(0)).alias("max_late_days"))
+    return (sums.join(known, "course_id", "left")
+            .withColumn("unknown_course", F.when(F.col("known").isNull(), F.col("rows")).otherwise(0))
+            .groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in AUDIT_COLUMNS[1:-1]],
+                                F.max("max_late_days").cast("int").alias("max_late_days"))
+            .select(*AUDIT_COLUMNS))
 
 
 def activity_quality_audit(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

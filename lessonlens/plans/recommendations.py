@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.operators.similarity import scores_of_new_items
+from lessonlens.operators.split import complement
 from lessonlens.plans.ratings import LATEST_SNAPSHOT, snapshot
 from lessonlens.sources.tables import DateLike
 
@@ -39,7 +40,7 @@ def backtest(learned_from: DataFrame, judged_on: DataFrame, k: int = RECOMMENDED
     each user has had there and not before.
     """
     taken = lambda ratings: ratings.select("uid", "teacher_id").distinct()
-    new = taken(judged_on).join(taken(learned_from), ["uid", "teacher_id"], "left_anti").withColumn("new", F.lit(1))
+    new = complement(taken(judged_on), taken(learned_from), ["uid", "teacher_id"]).withColumn("new", F.lit(1))
     given = recommend_teachers(learned_from, k, **blocks).select("uid", "teacher_id", F.lit(1).alias("given"))
     counts = (new.join(given, ["uid", "teacher_id"], "full").groupBy("uid").agg(
         F.count("given").alias("recommended"), F.count("new").alias("new_teachers"), F.count(F.col("given") + F.col("new")).alias("hits"))

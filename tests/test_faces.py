@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from lessonlens.operators.vectors import hash_candidates, nearest_known
+import pytest
+
+from lessonlens.operators.vectors import deal, hash_candidates, nearest_known
 from lessonlens.plans import faces
 from lessonlens.sources.tables import read_table
 
@@ -34,6 +36,12 @@ def test_search_in_many_blocks_equals_one_block(spark, sf_dir):
         assert (dist is None and dealt[k][1] is None) or abs(dealt[k][1] - dist) < 1e-12
 
 
+@pytest.mark.parametrize("slices,blocks", [(4, 4), (6, 4), (5, 1)])
+def test_slices_are_equal_whatever_the_number_of_blocks(spark, slices, blocks):
+    counts = deal(spark.range(0, 1000, 1, 1), slices, blocks).groupBy("slice", "block").count().collect()
+    assert len(counts) == slices * blocks and max(r["count"] for r in counts) <= -(-1000 // slices)
+
+
 def test_approx_pairs_are_true_and_recall_is_high(spark, sf_dir):
     face_rows = read_table(spark, sf_dir, "face_encodings").dropDuplicates(["image_id", "face_pos"]).collect()
     enrolled_rows = read_table(spark, sf_dir, "enrolled_faces").collect()
