@@ -89,7 +89,8 @@ def _with_spans(documents: DataFrame) -> DataFrame:
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with each stretch of overlapping spans in `text` replaced by `mask`.
 
-    All columns and rows stay; texts without secrets are unchanged.
+    All columns and rows stay; texts without secrets are unchanged. So are rows without doc_id,
+    which are not searched: give every row one before texts are passed on.
     """
     start = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
 

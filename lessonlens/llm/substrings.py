@@ -8,6 +8,7 @@ windows start in a document with a smaller id.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lessonlens.llm.batches import cuts_of, spread, squeezed, texts_by_size, unsqueezed
 from lessonlens.llm.minimisers import common_grams, common_last, eights, grams, sliding_min, word_hashes
@@ -132,20 +134,35 @@ def _repeats(runs: pa.Table, window: int) -> pa.Table:
     return span_table(*(np.concatenate(x) for x in zip(*out)))
 
 
+def without_words(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without the words marked as gone, all else as it is.
+
+    Of the white space before and after a stretch that goes, the part after it stays, with the next
+    line's indentation; or the part before it, if only that one ends a line.
+    """
+    places = [m.span() for m in re.finditer(rb"\S+", text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()
+    kept, at = [], 0
+    for begin, end in zip(edges[::2], edges[1::2]):
+        before = places[begin - 1][1] if begin else 0
+        after = places[end][0] if end < len(places) else len(text)
+        lead, tail = text[before:places[begin][0]], text[places[end - 1][1]:after]
+        kept += [text[at:before], lead if b"\n" in lead and b"\n" not in tail else tail]
+        at = after
+    return b"".join([*kept, text[at:]])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts, removed = [], [], []
-        for text, spans in zip(batch["text"].to_pylist(), batch["__spans"].to_pylist()):
-            words = (text or "").encode().split()
-            gone = covered(spans, len(words))
-            counts.append(len(words))
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            data = (text or "").encode()
+            counts.append(len(data.split()))
+            gone = covered(spans, counts[-1])
             removed.append(0 if gone is None else int(gone.sum()))
-            if gone is not None:
-                text = b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode()
-            texts.append(text)
-        new = {"text": pa.array(texts, pa.string()), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
-        old = {c: batch[c] for c in batch.schema.names if c not in (*new, "__spans")}
-        yield pa.RecordBatch.from_pydict(old | new)
+            texts.append(text if gone is None else without_words(data, gone).decode())
+        columns = [batch["kept"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["kept", "text", "n_words", "n_removed"])
 
 
 def cut_repeated_words(documents: DataFrame, window: int = 13, buckets: int | None = None) -> DataFrame:
@@ -153,8 +170,8 @@ def cut_repeated_words(documents: DataFrame, window: int = 13, buckets: int | No
 
     `documents` needs doc_id (long) and text; its other columns stay as they are. Words are
     what lies between ASCII white space. Windows are judged on the texts as given, not on what
-    is left of them. Added: n_words and n_removed (an input column of that name is replaced).
-    A text that loses words comes back with single spaces; all others are unchanged.
+    is left of them. Added: n_words and n_removed (an input column of that name, in either case, is replaced).
+    What is left of a text keeps its line breaks and indentation.
 
     Null and empty texts have no words and stay. Texts shorter than a window lose nothing.
     Repeats inside one document stay, as do rows that repeat a doc_id with the same text.
@@ -180,9 +197,12 @@ def cut_repeated_words(documents: DataFrame, window: int = 13, buckets: int | No
 
     runs = read.mapInArrow(pack, _RUNS)
     spans = runs.groupBy("bucket").applyInArrow(judge, SPANS)
-    kept = [f for f in documents.schema if f.name not in ("text", "n_words", "n_removed")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string, n_words long, n_removed long"])
-    return with_spans(documents, spans, "__spans").mapInArrow(_cut, schema)
+    # All other columns travel as one, so no name of theirs can clash.
+    others = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("text", "n_words", "n_removed")]
+    rows = documents.select("doc_id", "text", F.struct(*others).alias("kept"))
+    schema = StructType([rows.schema["kept"], *(StructField(n, t) for n, t in (("text", StringType()), ("n_words", LongType()), ("n_removed", LongType())))])
+    cut = with_spans(rows, spans, "spans").select("kept", "text", "spans").mapInArrow(_cut, schema)
+    return cut.select("kept.*", "text", "n_words", "n_removed")
 
 
 def repeated_words_report(documents: DataFrame) -> DataFrame:

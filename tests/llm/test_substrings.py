@@ -70,3 +70,23 @@ def test_a_repeated_row_without_a_smaller_copy_loses_nothing(spark):
     rows = spark.createDataFrame([(1, other), (2, text), (2, text), (3, text)], "doc_id long, text string").coalesce(1)
     got = sorted((r["doc_id"], r["n_removed"]) for r in substrings.cut_repeated_words(rows).collect())
     assert got == [(1, 0), (2, 0), (2, 0), (3, 30)]
+
+
+def test_lines_around_a_cut_passage_stay(spark):
+    """Made-up code that copies a passage of another document."""
+    passage = "\n".join(f"    value_{k} = load(name, {k})" for k in range(8))
+    code = f"def first():\n\treturn 1\n\n\ndef second(name):\n{passage}\n    return  [value_0,\n             value_1]\n"
+    table = spark.createDataFrame([(1, passage, 5, "a", "b"), (2, code, 5, "a", "b")], "doc_id long, text string, N_WORDS int, __doc string, __spans string")
+    got = substrings.cut_repeated_words(table).where("doc_id = 2").first()
+    assert got["text"] == "def first():\n\treturn 1\n\n\ndef second(name):\n    return  [value_0,\n             value_1]\n"
+    assert got["n_removed"] == 32 and (got["__doc"], got["__spans"]) == ("a", "b")
+
+
+def test_white_space_where_words_go():
+    import numpy as np
+    cut = lambda text, *gone: substrings.without_words(text.encode(), np.isin(np.arange(len(text.split())), gone)).decode()
+    assert cut("a  b c\n d", 1) == "a c\n d"
+    assert cut("a\n  b c", 1) == "a\n  c"
+    assert cut("a b\n  c", 1) == "a\n  c"
+    assert cut("a b c", 0, 2) == " b"
+    assert cut(" a \n", 0) == " \n"
