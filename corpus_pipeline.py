@@ -4,8 +4,8 @@ Each stage takes the session, the documents that are left and the data folder, a
 documents with the same columns, the last one the packed pieces. `run` writes what each stage
 returns to the shared folder and reads it again, so a stage never repeats an earlier one.
 
-Null and empty texts pass all stages; further columns stay as they are, only n_chars follows the
-text. Empty tables give empty ones.
+Null and blank texts pass all stages but the second, for which they are copies of each other.
+Further columns stay as they are, only n_chars follows the text. Empty tables give empty ones.
 """
 
 from __future__ import annotations
@@ -30,7 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates, and all that have none."""
+    """The first document of each group of near-duplicates, and all that have none.
+
+    Texts count as near-duplicates if their fingerprints differ in at most 4 bits. A few changed words
+    in a short text change more, so such copies stay.
+    """
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
