@@ -26,7 +26,7 @@ BEAM = 4
 #: Nodes of a graph that every search starts from: the medoid and others far from it and each other.
 ENTRIES = 8
 
-_SHARD = "label int, shard int, id long, home boolean, vector array<double>"
+_SHARD = "label long, shard int, id long, home boolean, vector array<double>"
 _EDGES = "id long, neighbours array<long>"
 
 
@@ -189,7 +189,7 @@ def _tasks() -> F.Column:
 def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART) -> DataFrame:
     """vec_id, n_links and component_id of every row, linked where the cosine is `least` or more.
 
-    `vectors` needs vec_id, embedding and label. Rows are compared only within a label; a null
+    `vectors` needs vec_id, embedding and label. Rows are compared only within a label and length; a null
     label or a vector that is null, zero or holds null or non-finite components links with
     nothing. n_links counts other rows; component_id is the smallest vec_id that links lead to.
 
@@ -214,7 +214,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
     norm = F.col("norm")
     usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.forall(x, lambda v: v.isNotNull()) & (norm > 0) & (norm < float("inf"))
     unit = F.transform(x, lambda v: v.cast("double") / norm)
-    every = normed.select("vec_id", F.when(usable, F.col("label").cast("int")).alias("label"), F.when(usable, unit).alias("vector")).checkpoint()
+    # Only vectors of one length have a cosine, so the length is a part of the label from here on.
+    kind = F.col("label").cast("long") * (1 << 24) + F.size(x)
+    every = normed.select("vec_id", F.when(usable, kind).alias("label"), F.when(usable, unit).alias("vector")).checkpoint()
     rows = every.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")).checkpoint()
     centres = _centres(rows)
 
@@ -222,11 +224,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
         for batch in batches:
             out = []
             for label, key, vector in zip(*(batch[c].to_pylist() for c in ("label", "id", "vector"))):
-                if len(vector) == centres[label].shape[1]:
-                    out += [(label, int(s), key, k == 0, vector) for k, s in enumerate(np.argsort(-(centres[label] @ vector), kind="stable")[:2])]
+                out += [(label, int(s), key, k == 0, vector) for k, s in enumerate(np.argsort(-(centres[label] @ vector), kind="stable")[:2])]
             yield pa.RecordBatch.from_pylist([dict(zip(("label", "shard", "id", "home", "vector"), r)) for r in out], shards_arrow)
 
-    shards_arrow = pa.schema([("label", pa.int32()), ("shard", pa.int32()), ("id", pa.int64()), ("home", pa.bool_()), ("vector", pa.list_(pa.float64()))])
+    shards_arrow = pa.schema([("label", pa.int64()), ("shard", pa.int32()), ("id", pa.int64()), ("home", pa.bool_()), ("vector", pa.list_(pa.float64()))])
     assigned = rows.select("label", "id", "vector").mapInArrow(assign, _SHARD).checkpoint()
     sizes = assigned.groupBy("label", "shard").agg(F.ceil(F.count("*") / part_size).cast("int").alias("parts"))
     shards = assigned.join(sizes, ["label", "shard"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))

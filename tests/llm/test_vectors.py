@@ -94,3 +94,10 @@ def test_small_groups_are_found_across_large_parts(spark, monkeypatch):
     data = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2])
     table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
     assert neargraph.recall(table, neargraph.near_vectors(table, part_size=2500)) >= 0.99
+
+
+def test_vectors_of_other_lengths_link_among_themselves(spark):
+    rows = [(1, [1.0, 0.0], 5), (2, [1.0, 0.01], 5), (3, [1.0, 0.0, 0.0], 5), (4, [2.0, 0.0, 0.1], 5), (5, [1.0], 5), (6, [1.0, 0.0], 6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neargraph.near_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
