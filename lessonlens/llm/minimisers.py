@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters of text that are searched for common phrases, about, and those taken from one place.
 SAMPLE, PIECE = 8 << 20, 8192
 #: How often a phrase must be met there at least to be common; below that it may be chance.
 OFTEN = 30
+#: Characters of text whose windows one bucket judges, on average.
+BUCKET = 16_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -65,12 +67,21 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
-def common_grams(documents: DataFrame, hashed: Callable[[bytes], np.ndarray], share: float) -> np.ndarray:
+def text_size(documents: DataFrame) -> int:
+    """Characters in all texts."""
+    return documents.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+
+
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """Buckets for texts of `size` characters: they grow in number with the input, not in size."""
+    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET))
+
+
+def common_grams(documents: DataFrame, size: int, hashed: Callable[[bytes], np.ndarray], share: float) -> np.ndarray:
     """The first 20 bits of the hashes that make up more than `share` of all, from a sample of the texts.
 
-    They only decide where windows meet, never whether they are equal. `documents` is read twice.
+    They only decide where windows meet, never whether they are equal. `size` is what text_size() gives.
     """
-    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     places = F.sequence(F.lit(0), F.floor(F.length("text") / PIECE).cast("int"))
     some = F.filter(places, lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(max(1, size // SAMPLE))) == 0)
     pieces = documents.select(F.explode(F.transform(some, lambda k: F.substring("text", k * PIECE + 1, F.lit(PIECE)))).alias("piece"))

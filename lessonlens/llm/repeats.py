@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.llm.batches import cuts_of, spread, squeezed, texts_by_size, unsqueezed
-from lessonlens.llm.minimisers import common_grams, common_last, eights, mix, sliding_min
+from lessonlens.llm.minimisers import bucket_count, common_grams, common_last, eights, mix, sliding_min, text_size
 from lessonlens.llm.spans import SPANS, covered, span_table, with_spans
 
 #: Bytes whose joint hash can be a minimiser.
@@ -214,16 +214,17 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 100, buckets: int | N
     doc_id must repeat its text, too; they lose the same as one. Without doc_id a row is compared
     with nothing. An empty table gives an empty one.
 
-    buckets: how many parts the strings are judged in, by default four for each shuffle
-    partition. One part must fit in a task's memory. Phrases that would bring more than a part's
+    buckets: how many parts the strings are judged in, by default one for each 16 million
+    characters, at least four for each shuffle partition. One part must fit in a task's memory. Phrases that would bring more than a part's
     share of the text together are found beforehand in a sample, and strings meet by others.
     """
     if window < 2 * GRAM:
         raise ValueError(f"a window needs at least {2 * GRAM} bytes")
-    buckets = buckets or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     texts = documents.select("doc_id", "text")
-    common = common_grams(texts, _grams, 2 / (window - GRAM + 2) / buckets)
+    size = text_size(texts)
+    buckets = buckets or bucket_count(documents.sparkSession, size)
+    common = common_grams(texts, size, _grams, 2 / (window - GRAM + 2) / buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, own in texts_by_size(batches, CHUNK):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lessonlens.llm.batches import cuts_of, spread, squeezed, texts_by_size, unsqueezed
-from lessonlens.llm.minimisers import common_grams, common_last, eights, grams, sliding_min, word_hashes
+from lessonlens.llm.minimisers import bucket_count, common_grams, common_last, eights, grams, sliding_min, word_hashes, text_size
 from lessonlens.llm.spans import SPANS, covered, span_table, with_spans
 
 #: Words whose joint hash can be a minimiser: enough that unrelated texts rarely share one.
@@ -177,16 +177,17 @@ def cut_repeated_words(documents: DataFrame, window: int = 13, buckets: int | No
     Repeats inside one document stay, as do rows that repeat a doc_id with the same text.
     Without doc_id a row is compared with nothing. An empty table gives an empty one.
 
-    buckets: how many parts the windows are judged in, by default four for each shuffle
-    partition. One part must fit in a task's memory. Phrases that would bring more than a part's
+    buckets: how many parts the windows are judged in, by default one for each 16 million
+    characters, at least four for each shuffle partition. One part must fit in a task's memory. Phrases that would bring more than a part's
     share of the text together are found beforehand in a sample, and windows meet by others.
     """
     if window <= GRAM:
         raise ValueError(f"a window needs over {GRAM} words")
-    buckets = buckets or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     read = documents.select("doc_id", "text")
-    common = common_grams(read, _sampled, 2 / (window - GRAM + 2) / buckets)
+    size = text_size(read)
+    buckets = buckets or bucket_count(documents.sparkSession, size)
+    common = common_grams(read, size, _sampled, 2 / (window - GRAM + 2) / buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in texts_by_size(batches, CHUNK):

@@ -16,7 +16,7 @@ def test_a_common_phrase_amid_different_words_is_spread(spark, module, window, h
     say = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(15))
     texts = [f"{say()} all of them hold this line of words and then go on {say()}" for _ in range(600)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    common = minimisers.common_grams(rows, hashed, 2 / (window - module.GRAM + 2) / 200)
+    common = minimisers.common_grams(rows, minimisers.text_size(rows), hashed, 2 / (window - module.GRAM + 2) / 200)
     runs = module._runs(list(range(600)), [t.encode() for t in texts], window, 200, common).to_pylist()
     sizes = [len(unsqueezed(pa.chunked_array([[r["docs"]]]), "<i8")) for r in runs]
     assert max(sizes) < 4 * np.mean(sizes)
@@ -28,5 +28,10 @@ def test_results_stay_when_phrases_are_common(made_documents, monkeypatch):
 
     want = results()
     monkeypatch.setattr(minimisers, "OFTEN", 3)
-    assert len(minimisers.common_grams(made_documents, substrings._sampled, 0))
+    assert len(minimisers.common_grams(made_documents, minimisers.text_size(made_documents), substrings._sampled, 0))
     assert results() == want
+
+
+def test_buckets_grow_in_number_with_the_input(spark):
+    least = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [minimisers.bucket_count(spark, n) for n in (0, minimisers.BUCKET, 10 ** 14)] == [least, least, 10 ** 14 // minimisers.BUCKET]
