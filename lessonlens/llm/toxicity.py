@@ -42,7 +42,7 @@ def measure(text: str, lexicon: frozenset[str]) -> list[float]:
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, k - NEAR):k + NEAR + 1]) for k in bad)
     you = sum(map(words.count, SECOND_PERSON)) if len(words) < 50 else sum(w in SECOND_PERSON for w in words)
     n, size = max(1, len(words)), max(1, len(text))
-    return [len(bad) / n, math.log1p(len(bad)), near / n, you / n, 1 - len(text.translate(_CAPITALS)) / size, 1 - len(text.translate(_MARKS)) / size,
+    return [len(bad) / n, math.log1p(len(bad)), near / n, you / n, (len(text) - len(text.translate(_CAPITALS))) / size, (len(text) - len(text.translate(_MARKS))) / size,
             text.count("!") / size, len(_DISGUISED.findall(text)) / n, sum(map(len, words)) / n, math.log1p(len(words))]
 
 
