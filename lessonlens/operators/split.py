@@ -49,7 +49,12 @@ def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 0, bits: int =
     """All rows of ``df`` with ``flag_col`` true on exactly ``floor(fraction * n)`` of them."""
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *cols))
-    cutoff, copies = cutoff_hash(hashed.select("_h"), fraction, bits)
+    # Each pass counts the same hashes, so the rows are read and hashed once for all of them.
+    hashes = hashed.select("_h").persist()
+    try:
+        cutoff, copies = cutoff_hash(hashes, fraction, bits)
+    finally:
+        hashes.unpersist()
     if not copies:
         return hashed.select(*cols, (F.col("_h") < cutoff).alias(flag_col))
     apart = hashed.where(F.col("_h") != cutoff).select(*cols, (F.col("_h") < cutoff).alias(flag_col))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.operators.scaling import apply_ranges, fitted_ranges, min_max_scale, ranges_long
@@ -196,14 +196,19 @@ def round_margins(model: GBTClassificationModel, df: DataFrame) -> DataFrame:
 def boosting_curve(model: GBTClassificationModel, test: DataFrame) -> DataFrame:
     """Test accuracy of the first k trees, for every k.
 
-    Each row carries its k running margins as an array; exploding it and averaging per
-    round is combined map-side, so only one row per round and task is shuffled.
+    One pass over a row's trees keeps the running margin and notes after each whether its sign
+    is right. Exploding the notes and averaging per round is combined map-side, so only one row
+    per round and task is shuffled.
     """
-    k = len(model.trees)
     margins = round_margins(model, test)
-    running = F.transform(F.sequence(F.lit(1), F.lit(k)),
-                          lambda r: F.aggregate(F.slice("contrib", 1, r), F.lit(0.0), lambda a, x: a + x))
-    hits = F.transform(running, lambda m: (F.when(m > 0, 1.0).otherwise(0.0) == F.col("label")).cast("double"))
+
+    def add_tree(so_far: Column, tree: Column) -> Column:
+        margin = so_far["margin"] + tree
+        hit = (F.when(margin > 0, 1.0).otherwise(0.0) == F.col("label")).cast("double")
+        return F.struct(margin.alias("margin"), F.concat(so_far["hits"], F.array(hit)).alias("hits"))
+
+    start = F.struct(F.lit(0.0).alias("margin"), F.array().cast("array<double>").alias("hits"))
+    hits = F.aggregate("contrib", start, add_tree, lambda done: done["hits"])
     return (margins.select(F.posexplode(hits).alias("pos", "hit"))
             .groupBy("pos").agg(F.avg("hit").alias("accuracy"))
             .select((F.col("pos") + 1).cast("int").alias("round"), "accuracy"))

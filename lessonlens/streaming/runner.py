@@ -9,7 +9,8 @@ Results go to idempotent per-batch sinks. ``foreachBatch`` writes micro-batch ``
 its own ``batch_id=N`` folder with overwrite, so a batch replayed after a failure
 replaces its own output instead of adding to it. Stateful aggregations run in update
 mode: the log holds each key's newest value per batch, and readers take the value of
-the highest batch per key.
+the highest batch per key. Finished batches are merged into one table, so a job that has run
+for years starts from that table and the batches since.
 """
 
 from __future__ import annotations
@@ -75,10 +76,25 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
                   schema: str) -> DataFrame:
-    """Each key's values from the highest batch that updated it."""
-    log = read_log(spark, path)
+    """Each key's values from the highest batch that updated it.
+
+    To be called when the stream has stopped, so that no batch still changes. The batches since the
+    last call are merged with its result. Two folders take turns in holding that, and a
+    mark says which one is whole; without the mark, all batches are merged anew.
+    """
+    log, mark = read_log(spark, path), read_log(spark, f"{path}-merged/mark")
     if log is None:
         return spark.createDataFrame([], schema)
-    newest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return (log.groupBy(*keys).agg(newest.alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    upto, turn = (mark.select("upto", "turn").first() if mark else None) or (-1, None)
+    place = lambda k: f"{path}-merged/{k}"
+    new = log.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        if turn is not None:
+            new = new.unionByName(spark.read.parquet(place(turn)).withColumn("batch_id", F.lit(upto)))
+        turn = 0 if turn is None else 1 - turn
+        newest = F.max_by(F.struct(*values), F.col("batch_id"))
+        (new.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+         .write.mode("overwrite").parquet(place(turn)))
+        spark.createDataFrame([(last, turn)], "upto int, turn int").write.mode("overwrite").parquet(place("mark"))
+    return spark.createDataFrame([], schema) if turn is None else spark.read.parquet(place(turn))

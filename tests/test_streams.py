@@ -1,13 +1,15 @@
 """Streams resume from their checkpoint: input arriving in two parts, with a rerun in
 between and after, gives exactly the batch result."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from lessonlens.plans import applog, usage
 from lessonlens.plans.calendars import daily_periods
 from lessonlens.sources.tables import read_table
-from lessonlens.streaming import jobs
+from lessonlens.streaming import jobs, runner
 
 
 def _rows(df):
@@ -39,6 +41,27 @@ def test_word_count_stream_resumes(spark, sf_dir, arriving, tmp_path):
     assert _rows(got) == _rows(applog.word_count(spark, sf_dir))
 
 
+def test_values_come_from_one_merged_table(spark, tmp_path):
+    """Batches that were merged once aren't read again; without the mark, all of them are."""
+    path, schema = str(tmp_path / "log"), "word string, count bigint"
+    put = lambda number, *rows: runner.batch_log(path)(spark.createDataFrame(list(rows), schema), number)
+    get = lambda: runner.latest_by_key(spark, path, ["word"], ["count"], schema)
+    assert get().collect() == []
+    put(0, ("a", 1), ("b", 1))
+    put(1, ("a", 2))
+    assert _rows(get()) == [("a", 2), ("b", 1)]
+    put(0, ("a", 70), ("z", 70))  # a reader of old batches would meet these
+    put(2, ("b", 5), ("c", None))
+    for _ in range(2):
+        assert _rows(get().where("count is not null")) == [("a", 2), ("b", 5)]
+        assert all("log-merged" in f for f in get().inputFiles())
+    put(3)
+    put(4, ("c", 1))
+    assert _rows(get()) == [("a", 2), ("b", 5), ("c", 1)]
+    shutil.rmtree(f"{path}-merged/mark")
+    assert _rows(get()) == [("a", 2), ("b", 5), ("c", 1), ("z", 70)]
+
+
 def test_usage_stream_resumes_and_updates_late_days(spark, sf_dir, arriving, tmp_path):
     root, land = arriving
     work = str(tmp_path / "work")
