@@ -1,6 +1,6 @@
-"""What similar users prefer: item scores from the correlation of every two users' values.
+"""What similar users prefer, and which items share their users.
 
-Users are dealt to blocks of a fixed size, and a task compares one block with another. So the
+Users or items are dealt to blocks of a fixed size, and a task compares one block with another. So the
 users of a popular item are spread over all tasks, and no task holds more than two blocks.
 """
 
@@ -139,3 +139,50 @@ def scores_of_new_items(values: DataFrame, least: float = 1e-9, block_users: int
 
     found = dealt.groupBy("low", "high").applyInArrow(compare, SCORED)
     return found.groupBy("user", "item").agg((F.sum("weighted") / F.sum("weight")).alias("score"))
+
+
+def _together(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], width: int, height: int, step: int) -> np.ndarray:
+    """How many users each left and right item share, as a table; each side is (users, item numbers)."""
+    order = np.argsort(right[0], kind="stable")
+    users, items = right[0][order], right[1][order]
+    first, last = (np.searchsorted(users, left[0], side) for side in ("left", "right"))
+    counts = np.zeros(width * height, np.int64)
+    for a, b in _slices(last - first, step):
+        size = (last - first)[a:b]
+        cells, n = np.unique(np.repeat(left[1][a:b], size) * height + items[_spread(first[a:b], size)], return_counts=True)
+        counts[cells] += n
+    return counts.reshape(width, height)
+
+
+def shared_users(pairs: DataFrame, block_items: int = 1024, slice_users: int = 1 << 16, step: int = STEP) -> DataFrame:
+    """How many users every two items share: low, high, shared, with low < high and shared > 0.
+
+    `pairs` has distinct rows of user and item (long, never null). Items are dealt to blocks and
+    users to slices. A task adds up one slice of the users of two blocks in a table of fixed size, so
+    neither a user of very many items nor an item of very many users gives a task more
+    than its share, and the pairs of a user's items are never rows.
+    """
+    # Approximate numbers do: they only set how much a task is dealt.
+    sizes = pairs.agg(F.approx_count_distinct("item"), F.approx_count_distinct("user")).first()
+    blocks, slices = (max(1, math.ceil(n / size)) for n, size in zip(sizes, (block_items, slice_users)))
+    own = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
+    part = F.pmod(F.xxhash64("user"), F.lit(slices)).cast("int")
+    dealt = pairs.select("user", "item", own.alias("own"), part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")).select(
+        "user", "item", "own", "part", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+
+    def count(rows: pa.Table) -> pa.Table:
+        sides = []
+        for number in (rows["one"][0], rows["two"][0]):
+            side = rows.filter(pc.equal(rows["own"], number))
+            ids, item = np.unique(side["item"].to_numpy(), return_inverse=True)
+            sides.append((ids, (side["user"].to_numpy(), item)))
+        (left, mine), (right, theirs) = sides
+        table = _together(mine, theirs, len(left), len(right), step)
+        a, b = np.nonzero(table)
+        shared, a, b = table[a, b], left[a], right[b]
+        # Within one block every pair is met from both of its ends.
+        stays = a < b if rows["one"][0] == rows["two"][0] else np.ones(len(a), bool)
+        return pa.table({"low": np.minimum(a, b)[stays], "high": np.maximum(a, b)[stays], "shared": shared[stays]})
+
+    found = dealt.groupBy("one", "two", "part").applyInArrow(count, "low long, high long, shared long")
+    return found.groupBy("low", "high").agg(F.sum("shared").alias("shared"))

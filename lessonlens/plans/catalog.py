@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.columns import GRADE_LABELS, decode_labels
+from lessonlens.operators.joins import broadcast_if_small
 from lessonlens.sources.database import Connection, read_table_back, write_database
 from lessonlens.sources.tables import DateLike, as_date, read_table
 
@@ -91,6 +92,28 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_diff(read_table(spark, data_dir, "course_snapshot"))
 
 
+def history(snapshots: DataFrame) -> DataFrame:
+    """From when to when each version of a catalog entry was valid, from full copies per ``day``.
+
+    A version is one combination of values in all other columns. It is valid from the first copy
+    of an unbroken run that holds it until the next copy without it; null if the last one still does.
+    """
+    version = [c for c in snapshots.columns if c != "day"]
+    rows = snapshots.distinct()
+    # One row for each copy of the catalog, so its window is small.
+    order = Window.orderBy("day")
+    copies = snapshots.select("day").distinct().select("day", F.row_number().over(order).alias("copy"), F.lead("day").over(order).alias("following"))
+    place = F.row_number().over(Window.partitionBy(*version).orderBy("day"))
+    newest = F.max(F.struct("copy", "following"))
+    return (rows.join(broadcast_if_small(copies), "day").withColumn("run", F.col("copy") - place).groupBy(*version, "run")
+            .agg(F.min("day").alias("valid_from"), newest.alias("newest")).select(*version, "valid_from", F.col("newest.following").alias("valid_to")))
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog as one history table instead of full copies."""
+    return history(read_table(spark, data_dir, "course_snapshot"))
+
+
 def catalog_export_rows(snapshots: DataFrame, day: DateLike) -> DataFrame:
     """Distinct eligible ``(course_id, term_id, subject, updated_at)`` of one snapshot day."""
     return (snapshots.where(F.col("day") == F.lit(as_date(day))).where(is_eligible())

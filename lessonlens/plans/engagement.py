@@ -106,3 +106,31 @@ def engagement_summary(users: DataFrame, activity: DataFrame) -> DataFrame:
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement_summary(parse_user_export(read_table(spark, data_dir, "user_export")),
                               read_table(spark, data_dir, "course_activity"))
+
+
+def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per month of sign-up and month since, the users of that cohort and how many of them watched.
+
+    The months run from the first load day to the last. Views before the sign-up date don't count.
+    A month in which a cohort was idle has a row, too.
+    """
+    first, last = activity.agg(F.trunc(F.min("day"), "month"), F.trunc(F.max("day"), "month")).first()
+    signed_up = (users.groupBy(F.col("uid").cast("bigint").alias("uid")).agg(F.min(F.col("create_date").cast("date")).alias("signup"))
+                 .withColumn("cohort", F.trunc("signup", "month").cast("date")))
+    begun = F.greatest("cohort", F.lit(first))
+    months = F.when(begun <= F.lit(last), F.sequence(begun, F.lit(last), F.expr("INTERVAL 1 MONTH")))
+    table = signed_up.groupBy("cohort").agg(F.count("*").alias("users")).select("cohort", "users", F.explode(months).alias("month"))
+    # The last view of a month tells whether any fell on the sign-up date or later.
+    date = F.to_date("start_time")
+    watched = (activity.where(F.col("uid").isNotNull()).groupBy("uid", F.trunc(date, "month").alias("month")).agg(F.max(date).alias("latest")))
+    active = (watched.join(signed_up, "uid").where(F.col("latest") >= F.col("signup"))
+              .groupBy("cohort", "month").agg(F.count("*").alias("active")))
+    seen = F.coalesce("active", F.lit(0))
+    return table.join(active, ["cohort", "month"], "left").select(
+        "cohort", "month", "users", seen.alias("active_users"), (seen / F.col("users")).alias("retention"))
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new users still watch, month by month."""
+    return cohort_retention(parse_user_export(read_table(spark, data_dir, "user_export")),
+                            read_table(spark, data_dir, "course_activity"))

@@ -122,3 +122,25 @@ def score_rank_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (bands.select(*GROUP).distinct()
                 .select(*GROUP, F.inline(wanted)))
     return rank_lookup(points, rank_curves(points), requests)
+
+
+def scores_of_equal_rank(bands: DataFrame) -> DataFrame:
+    """For each score, the score that held the same rank in the same track a year earlier.
+
+    A score's rank is the largest number of candidates at or above it. The earlier score is the
+    highest one with at least that rank, null if there is none. A year whose track had no ranks
+    the year before gives no rows.
+    """
+    ranks = bands.groupBy(*GROUP, "score").agg(F.max("cum_count").alias("rank")).where(F.col("rank").isNotNull())
+    own = ranks.withColumn("earlier", F.lit(None).cast("int"))
+    # Last year's scores take part in this year's order of ranks, so one sorted pass finds them all.
+    earlier = ranks.select((F.col("year") + 1).alias("year"), "track", F.lit(None).cast("int").alias("score"), "rank", F.col("score").alias("earlier"))
+    both = Window.partitionBy(*GROUP)
+    down = both.orderBy(F.desc("rank")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (own.unionByName(earlier).withColumn("previous_score", F.max("earlier").over(down)).withColumn("any", F.max("earlier").over(both))
+            .where(F.col("score").isNotNull() & F.col("any").isNotNull()).select(*GROUP, "score", "rank", "previous_score"))
+
+
+def equivalent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam score with last year's score of the same rank."""
+    return scores_of_equal_rank(read_table(spark, data_dir, "score_bands"))

@@ -7,7 +7,7 @@ from statistics import correlation, mean
 import pytest
 
 from lessonlens.operators import similarity
-from lessonlens.plans.recommendations import backtest, recommend_teachers
+from lessonlens.plans.recommendations import backtest, recommend_teachers, watched_together
 
 SCHEMA = "uid long, teacher_id long, completion double"
 
@@ -82,3 +82,23 @@ def test_the_later_snapshot_never_changes_what_is_recommended(spark):
     given = lambda after: {r["uid"]: r["recommended"] for r in backtest(before, spark.createDataFrame(after, SCHEMA)).collect()}
     one, other = given([(u, 500, 1.0) for u in everyone]), given([(u, 600 + u, 0.0) for u in everyone for _ in range(2)])
     assert one == other and max(one.values()) > 3
+
+
+@pytest.mark.parametrize("blocks", [{}, {"block_items": 7, "slice_users": 20, "step": 10}])
+def test_courses_watched_together_equal_plain_sets(spark, blocks):
+    """One course has most of the made-up viewers, and one viewer watched every course."""
+    rng = random.Random(3)
+    rows = [(u, 100 + min(rng.randrange(40), rng.randrange(40))) for u in range(90) for _ in range(6)]
+    rows += [(u, 100) for u in range(0, 90, 2)] + [(5, 100 + c) for c in range(40)] + [(None, 101), (None, 102), (777, 999), (778, 139)]
+    activity = spark.createDataFrame(rows + rows[:50], "uid long, course_id long")
+    courses = spark.createDataFrame([(100 + c,) for c in range(38)] + [(500,)], "course_id long")
+    viewers = {}
+    for user, course in rows:
+        if user is not None and course < 138:
+            viewers.setdefault(course, set()).add(user)
+    want = []
+    for course, own in viewers.items():
+        alike = sorted((-len(own & v) / len(own | v), other, len(own & v)) for other, v in viewers.items() if other != course and own & v)[:10]
+        want += [(course, rank, other, shared, -s) for rank, (s, other, shared) in enumerate(alike, 1)]
+    assert sorted(map(tuple, watched_together(activity, courses, **blocks).collect())) == sorted(want)
+    assert watched_together(activity.limit(0), courses, **blocks).collect() == []

@@ -11,7 +11,7 @@ MODULES = ["lessonlens.plans.usage", "lessonlens.plans.catalog", "lessonlens.pla
            "lessonlens.plans.recommender", "lessonlens.plans.ingest", "lessonlens.plans.applog",
            "lessonlens.plans.classifier", "lessonlens.plans.scores", "lessonlens.plans.engagement",
            "lessonlens.plans.ratings", "lessonlens.plans.recommendations", "lessonlens.plans.viewing",
-           "lessonlens.plans.faces", "lessonlens.sources.tables",
+           "lessonlens.plans.faces", "lessonlens.plans.privacy", "lessonlens.sources.tables",
            "lessonlens.streaming.jobs", "lessonlens.streaming.learners"]
 
 # SQL files that state the result of a job with another name.
