@@ -25,6 +25,9 @@ DEGREE, POOL, SLACK = 24, 96, 1.2
 BEAM = 4
 #: Nodes of a graph that every search starts from: the medoid and others far from it and each other.
 ENTRIES = 8
+#: Cosine with a ball's middle from which a vector belongs to the ball, and the share of pairs of two
+#: cells that link from which the cells are one.
+CLOSE, JOINED = 0.96, 0.1
 
 _SHARD = "label long, shard int, id long, home boolean, vector array<double>"
 _EDGES = "id long, neighbours array<long>"
@@ -70,16 +73,20 @@ def prune(vectors: np.ndarray, seed: int = 0) -> list[np.ndarray]:
     return np.split(pairs % n, np.searchsorted(pairs // n, np.arange(1, n)))
 
 
-def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarray, entries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarray, entries: np.ndarray, least: float,
+           radius: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) of cosine `least` or more that a search of the graph meets.
 
-    Each query starts from the entries and its own node. Each round goes on from the BEAM best nodes
+    Where nodes are the middles of balls, `radius` holds each ball's angle, and two balls are in range
+    if vectors of them can be. Each query starts from the entries and its own node. Each round goes on from the BEAM best nodes
     met last and from every node within range, whose neighbours may be in range, too.
     """
     sizes = np.array([len(x) for x in neighbours])
     flat = np.concatenate(neighbours) if len(neighbours) else np.zeros(0, np.int64)
     begins = np.cumsum(sizes) - sizes
+    radius = np.zeros(len(vectors)) if radius is None else radius
     wide = 1 - 2 * (1 - least)  # a little beyond the range, to get across gaps
+    within = lambda near, reach, cosine: near >= np.cos(np.minimum(np.arccos(cosine) + reach, np.pi)) - 1e-12
     found: list[np.ndarray] = []
     for a in range(0, len(queries), 128):
         own = queries[a:a + 128]
@@ -95,13 +102,14 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarra
             if not len(who):
                 break
             near = np.einsum("pd,pd->p", vectors[node], vectors[own[who]])
-            hit = (near >= least) & (node != own[who])
+            reach = radius[node] + radius[own[who]]
+            hit = within(near, reach, least) & (node != own[who])
             found.append(np.stack([own[who[hit]], node[hit]]))
             order = np.lexsort((-near, who))
             place = np.arange(len(order)) - np.searchsorted(who[order], who[order])
             go = np.zeros(len(who), bool)
             go[order] = (place < BEAM) & (near[order] > best[who[order]])
-            go |= near >= wide
+            go |= within(near, reach, wide)
             np.maximum.at(best, who, np.where(node == own[who], -2, near))
             who, node = who[go], node[go]
             count = sizes[node]
@@ -136,6 +144,65 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
+def balls(vectors: np.ndarray, close: float = CLOSE) -> np.ndarray:
+    """For each vector the one in the middle of its ball; one without close neighbours is a ball by itself."""
+    middle = np.full(len(vectors), -1)
+    for a in range(0, len(vectors), 256):
+        own = a + np.flatnonzero(middle[a:a + 256] < 0)
+        near = vectors[own] @ vectors.T >= close
+        for i, row in zip(own, near):
+            if middle[i] < 0:
+                middle[row & (middle < 0)] = i
+                middle[i] = i
+    return middle
+
+
+def search_balls(vectors: np.ndarray, neighbours: list[np.ndarray], asking: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each asking node's number of links and the smallest node that every node is linked to.
+
+    The graph is searched from ball to ball: a ball has the neighbours of all its vectors. Then the vectors of
+    each two balls in range are compared. So a crowd of thousands costs a few steps of the search.
+    """
+    n = len(vectors)
+    middles, ball = np.unique(balls(vectors), return_inverse=True)
+    order = np.argsort(ball, kind="stable")
+    members = np.split(order, np.searchsorted(ball[order], np.arange(1, len(middles))))
+    cosine = np.einsum("nd,nd->n", vectors, vectors[middles[ball]])
+    radius = np.zeros(len(middles))
+    np.maximum.at(radius, ball, np.where(middles[ball] == np.arange(n), 0, np.arccos(np.clip(cosine, -1, 1))))
+    sizes = np.array([len(x) for x in neighbours])
+    edges = np.unique(np.repeat(ball, sizes) * len(middles) + ball[np.concatenate(neighbours).astype(np.int64)])
+    lists = np.split(edges % len(middles), np.searchsorted(edges // len(middles), np.arange(1, len(middles))))
+    asks = np.zeros(n, bool)
+    asks[asking] = True
+    centre, queries = vectors[middles], np.unique(ball[asking])
+    a, b = search(centre, lists, queries, _entries(centre, np.arange(len(middles))), least, radius)
+    a, b = np.append(a, queries), np.append(b, queries)  # a ball's own vectors are compared, too
+    order = np.argsort(a, kind="stable")
+    others = np.split(b[order], np.searchsorted(a[order], queries[1:]))
+    links, root, waiting, held = np.zeros(n), np.arange(n), [], 0
+    for query, found in zip(queries, others):
+        mine, theirs = members[query][asks[members[query]]], np.concatenate([members[x] for x in found])
+        for c in range(0, len(mine), 256):
+            own = mine[c:c + 256]
+            near = vectors[own] @ vectors[theirs].T >= least
+            links[own] = near @ copies[theirs] - copies[own]
+            who, node = np.nonzero(near)
+            who, node = own[who], theirs[node]
+            new = root[who] != root[node]
+            waiting.append((who[new], node[new]))
+            held += new.sum()
+            if held > 1 << 20:
+                root, waiting, held = _join(root, waiting), [], 0
+    return links, _join(root, waiting)
+
+
+def _join(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest linked nodes after further pairs are linked."""
+    a, b = (np.concatenate(x) for x in zip((np.arange(len(root)), root), *pairs))
+    return _roots(a, b, len(root))
+
+
 def _compare(vectors: np.ndarray, asking: np.ndarray, targets: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Each node's number of links and the smallest node they lead to, every asking node compared with every target."""
     n, given = len(vectors), vectors[targets].T
@@ -150,8 +217,18 @@ def _compare(vectors: np.ndarray, asking: np.ndarray, targets: np.ndarray, copie
     return links, root
 
 
-def _centres(rows: DataFrame, per_label: int = 4000) -> dict[int, np.ndarray]:
-    """Centres of each label's shards: k-means over about `per_label` of its vectors.
+def _one_shard(own: np.ndarray, nearest: np.ndarray, cells: int, least: float) -> np.ndarray:
+    """The shard of each cell: cells are one if many of their vectors link across, as in a crowd cut by centres."""
+    pairs = np.zeros(cells * cells)
+    for a in range(0, len(own), 512):
+        i, j = np.nonzero(own[a:a + 512] @ own.T >= least)
+        pairs += np.bincount(nearest[a + i] * cells + nearest[j], minlength=cells * cells)
+    size = np.bincount(nearest, minlength=cells)
+    return _roots(*np.nonzero(pairs.reshape(cells, cells) > JOINED * np.outer(size, size)), cells)
+
+
+def _centres(rows: DataFrame, least: float, per_label: int = 4000) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Centres of each label's cells and the shards they belong to: k-means over about `per_label` of its vectors.
 
     As many as its rows need for shards of about SHARD, at most MOST_SHARDS.
     """
@@ -169,7 +246,7 @@ def _centres(rows: DataFrame, per_label: int = 4000) -> dict[int, np.ndarray]:
             for j in np.unique(nearest):
                 mean = own[nearest == j].mean(0)
                 centre[j] = mean / max(np.linalg.norm(mean), 1e-12)
-        centres[label] = centre
+        centres[label] = centre, _one_shard(own, (own @ centre.T).argmax(1), k, least)
     return centres
 
 
@@ -196,10 +273,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
     Equal vectors become one. Each label is divided into shards around centres; a vector joins the
     two nearest. Every shard builds a robustly pruned graph, and the lists of a vector from its
     shards are joined. Then each vector looks for its range in the graph of its nearest shard,
-    widened by the neighbours that lie outside. Cosines are computed in double precision, so no
+    widened by the neighbours that lie outside. Vectors close together are searched for as one ball, and
+    compared one by one only with those of balls in range. Cosines are computed in double precision, so no
     link is false; `recall` measures what share of the links is found.
 
-    A tight cluster can hold a third of all vectors, and no centres divide it. A shard of more than
+    A tight cluster can hold a third of all vectors. Centres that would divide it make one shard. A shard of more than
     `part_size` vectors is therefore dealt into parts by a hash, each with a graph of its own. No
     links lead from one part's graph into another's, so the vectors of two parts are all compared,
     in blocks: for parts of this size that is quicker than a search that starts far away, and misses
@@ -218,13 +296,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
     kind = F.col("label").cast("long") * (1 << 24) + F.size(x)
     every = normed.select("vec_id", F.when(usable, kind).alias("label"), F.when(usable, unit).alias("vector")).checkpoint()
     rows = every.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")).checkpoint()
-    centres = _centres(rows)
+    centres = _centres(rows, least)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for label, key, vector in zip(*(batch[c].to_pylist() for c in ("label", "id", "vector"))):
-                out += [(label, int(s), key, k == 0, vector) for k, s in enumerate(np.argsort(-(centres[label] @ vector), kind="stable")[:2])]
+                centre, shard = centres[label]
+                ranked = shard[np.argsort(-(centre @ vector), kind="stable")]
+                out += [(label, int(s), key, s == ranked[0], vector) for s in (ranked[0], *ranked[ranked != ranked[0]][:1])]
             yield pa.RecordBatch.from_pylist([dict(zip(("label", "shard", "id", "home", "vector"), r)) for r in out], shards_arrow)
 
     shards_arrow = pa.schema([("label", pa.int64()), ("shard", pa.int32()), ("id", pa.int64()), ("home", pa.bool_()), ("vector", pa.list_(pa.float64()))])
@@ -252,8 +332,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, part_size: int = PART)
         for own in shard["neighbours"].to_pylist():
             place = np.minimum(np.searchsorted(ids[order], own), len(ids) - 1)
             lists.append(order[place[ids[order][place] == own]] if own else np.zeros(0, np.int64))
-        a, b = search(matrix, lists, asking, _entries(matrix, np.arange(len(ids))), least)
-        return np.bincount(a, copies[b], len(ids)), _roots(a, b, len(ids))
+        return search_balls(matrix, lists, asking, copies, least)
 
     def look(shard: pa.Table) -> pa.Table:
         ids, matrix = shard["id"].to_numpy(), _matrix(shard["vector"])

@@ -101,3 +101,30 @@ def test_vectors_of_other_lengths_link_among_themselves(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neargraph.near_vectors(table).collect()}
     assert got == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
+def crowd_and_pairs(n, size=64):
+    """Made-up vectors: a third in one crowd, a sixth close to another one, the rest far from all."""
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=(n * 2 // 3, size))
+    base[: n // 6] = base[n // 6: n // 3] + rng.normal(size=(n // 6, size)) * 0.2
+    return np.concatenate([base, rng.normal(size=size) + rng.normal(size=(n // 3, size)) * 0.15])
+
+
+def test_balls_find_what_all_pairs_do():
+    data = crowd_and_pairs(1500)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    middle = neargraph.balls(data)
+    assert (middle[middle] == middle).all() and len(np.unique(middle[1000:])) < 100
+    copies, asking = np.random.default_rng(2).integers(1, 4, len(data)), np.arange(0, len(data), 2)
+    links, root = neargraph.search_balls(data, neargraph.prune(data), asking, copies, 0.93)
+    near = data @ data.T >= 0.93
+    assert (links[asking] == (near @ copies - copies)[asking]).all() and not links[1::2].any()
+    near[1::2, 1::2] = False
+    assert (root == neargraph._roots(*np.nonzero(near), len(data))).all()
+
+
+def test_no_centre_cuts_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(neargraph, "SHARD", 100)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(crowd_and_pairs(1500))], "vec_id long, embedding array<double>, label int")
+    assert neargraph.recall(table, neargraph.near_vectors(table)) >= 0.99
