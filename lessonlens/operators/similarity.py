@@ -7,13 +7,17 @@ users of a popular item are spread over all tasks, and no task holds more than t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessonlens.operators.joins import broadcast_if_small
+from lessonlens.session import checkpoint_dir
+
 #: Users in a block, on average, and values compared at once in a task.
 BLOCK_USERS, STEP = 1024, 1 << 20
 #: Values that differ by less are equal: averages of equal values can differ in their last digit.
@@ -141,48 +145,122 @@ def scores_of_new_items(values: DataFrame, least: float = 1e-9, block_users: int
     return found.groupBy("user", "item").agg((F.sum("weighted") / F.sum("weight")).alias("score"))
 
 
-def _together(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], width: int, height: int, step: int) -> np.ndarray:
-    """How many users each left and right item share, as a table; each side is (users, item numbers)."""
-    order = np.argsort(right[0], kind="stable")
-    users, items = right[0][order], right[1][order]
-    first, last = (np.searchsorted(users, left[0], side) for side in ("left", "right"))
-    counts = np.zeros(width * height, np.int64)
-    for a, b in _slices(last - first, step):
-        size = (last - first)[a:b]
-        cells, n = np.unique(np.repeat(left[1][a:b], size) * height + items[_spread(first[a:b], size)], return_counts=True)
-        counts[cells] += n
-    return counts.reshape(width, height)
+def _pairs_of_items(user: np.ndarray, block: np.ndarray, place: np.ndarray, blocks: int, width: int, step: int) -> Iterator[pa.RecordBatch]:
+    """What two blocks of items need to know about some users, in the shortest form.
+
+    The pairs of a user of few items are listed as cells of the blocks' table. For a user of many, that would
+    be far longer than the items themselves, so each two blocks get the user's items there.
+    """
+    order = np.lexsort((place, block, user))
+    user, block, place = user[order], block[order], place[order]
+    _, who, size = np.unique(user, return_inverse=True, return_counts=True)
+    few = size[who] <= 2 * blocks
+    entry = np.flatnonzero(few)
+    later = np.cumsum(size)[who[entry]] - entry - 1
+    for a, b in _slices(later, step):
+        one, two = np.repeat(entry[a:b], later[a:b]), _spread(entry[a:b] + 1, later[a:b])
+        if not len(one):
+            continue
+        key = (block[one] * blocks + block[two]) * width ** 2 + place[one] * width + place[two]
+        tile, cell = np.divmod(np.sort(key), width ** 2)
+        cuts = np.append(0, np.flatnonzero(np.diff(tile)) + 1)
+        cells = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(tile)), pa.int32()), pa.array(cell, pa.int32()))
+        yield _dealt(tile[cuts] // blocks, tile[cuts] % blocks, cells=cells)
+    many = np.flatnonzero(~few)
+    if not len(many):
+        return
+    _, who = np.unique(user[many], return_inverse=True)
+    order = np.argsort(block[many], kind="stable")
+    there, first = np.unique(block[many][order], return_index=True)
+    own = [(np.bincount(who[x], minlength=who[-1] + 1), place[many[x]]) for x in np.split(order, first[1:])]
+    listed = lambda some, kind: pa.array([some[k] for k in range(len(some))], pa.list_(kind))
+    for k, one in enumerate(there):
+        n = len(there) - k
+        yield _dealt(np.full(n, one), there[k:], sizes_one=listed([own[k][0]] * n, pa.int32()), places_one=listed([own[k][1]] * n, pa.int32()),
+                     sizes_two=listed([x for x, _ in own[k:]], pa.int32()), places_two=listed([x for _, x in own[k:]], pa.int32()))
+
+
+DEALT = ("cells", "sizes_one", "places_one", "sizes_two", "places_two")
+
+
+def _dealt(one: np.ndarray, two: np.ndarray, **lists: pa.Array) -> pa.RecordBatch:
+    none = pa.nulls(len(one), pa.list_(pa.int32()))
+    return pa.record_batch({"one": pa.array(one, pa.int32()), "two": pa.array(two, pa.int32()), **{c: lists.get(c, none) for c in DEALT}})
+
 
+def _add_lists(shared: np.ndarray, width: int, sizes: tuple[np.ndarray, np.ndarray], places: tuple[np.ndarray, np.ndarray], step: int) -> None:
+    """Count each user's items of one block with those of the other; both come by user, with their number for each."""
+    theirs = sizes[1][who := np.repeat(np.arange(len(sizes[0])), sizes[0])]
+    start = (np.cumsum(sizes[1]) - sizes[1])[who]
+    for a, b in _slices(theirs, step):
+        cells = np.repeat(places[0][a:b].astype(np.int64) * width, theirs[a:b]) + places[1][_spread(start[a:b], theirs[a:b])]
+        np.add.at(shared, cells, 1)
 
-def shared_users(pairs: DataFrame, block_items: int = 1024, slice_users: int = 1 << 16, step: int = STEP) -> DataFrame:
-    """How many users every two items share: low, high, shared, with low < high and shared > 0.
 
-    `pairs` has distinct rows of user and item (long, never null). Items are dealt to blocks and
-    users to slices. A task adds up one slice of the users of two blocks in a table of fixed size, so
-    neither a user of very many items nor an item of very many users gives a task more
-    than its share, and the pairs of a user's items are never rows.
+def _most_alike(shared: np.ndarray, mine: tuple[np.ndarray, np.ndarray], theirs: tuple[np.ndarray, np.ndarray], k: int, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """For each of my items the `k` most similar of theirs, from a table of shared users; a side is (ids ascending, users)."""
+    for start in range(0, len(mine[0]), rows):
+        a, b = np.nonzero(shared[start:start + rows])
+        both = shared[start:start + rows][a, b].astype(np.int64)
+        a += start
+        similarity = both / (mine[1][a] + theirs[1][b] - both)
+        order = np.lexsort((-similarity, a))
+        a = a[order]
+        best = order[np.arange(len(a)) - np.searchsorted(a, a) < k]
+        a = a[np.arange(len(a)) - np.searchsorted(a, a) < k]
+        yield pa.record_batch({"item": mine[0][a], "other": theirs[0][b[best]], "shared": both[best], "similarity": similarity[best]})
+
+
+def most_alike_items(pairs: DataFrame, k: int, block_items: int = 4096, slice_users: int = 1 << 16, step: int = STEP) -> DataFrame:
+    """For every item the `k` others whose users are most alike: item, rank, other, shared, similarity.
+
+    `pairs` has distinct rows of user and item (long, never null). Similarity is the share of users of both
+    among those of either; equal ones go to the smaller item, and only items that share a user count.
+
+    Items are dealt to blocks. A task adds up all users of two blocks in a table of fixed size, as
+    their rows stream in, and passes on only the best of each item. So pairs of items are never
+    rows, and neither a user of very many items nor an item of very many users fills a task.
     """
-    # Approximate numbers do: they only set how much a task is dealt.
-    sizes = pairs.agg(F.approx_count_distinct("item"), F.approx_count_distinct("user")).first()
-    blocks, slices = (max(1, math.ceil(n / size)) for n, size in zip(sizes, (block_items, slice_users)))
-    own = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
-    part = F.pmod(F.xxhash64("user"), F.lit(slices)).cast("int")
-    dealt = pairs.select("user", "item", own.alias("own"), part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")).select(
-        "user", "item", "own", "part", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-
-    def count(rows: pa.Table) -> pa.Table:
-        sides = []
-        for number in (rows["one"][0], rows["two"][0]):
-            side = rows.filter(pc.equal(rows["own"], number))
-            ids, item = np.unique(side["item"].to_numpy(), return_inverse=True)
-            sides.append((ids, (side["user"].to_numpy(), item)))
-        (left, mine), (right, theirs) = sides
-        table = _together(mine, theirs, len(left), len(right), step)
-        a, b = np.nonzero(table)
-        shared, a, b = table[a, b], left[a], right[b]
-        # Within one block every pair is met from both of its ends.
-        stays = a < b if rows["one"][0] == rows["two"][0] else np.ones(len(a), bool)
-        return pa.table({"low": np.minimum(a, b)[stays], "high": np.maximum(a, b)[stays], "shared": shared[stays]})
-
-    found = dealt.groupBy("one", "two", "part").applyInArrow(count, "low long, high long, shared long")
-    return found.groupBy("low", "high").agg(F.sum("shared").alias("shared"))
+    checkpoint_dir(pairs.sparkSession)
+    totals = pairs.groupBy("item").agg(F.count("*").alias("users")).checkpoint()
+    # An approximate number does: it only sets how many users are dealt at once.
+    slices = max(1, math.ceil(pairs.agg(F.approx_count_distinct("user")).first()[0] / slice_users))
+    blocks = max(1, math.ceil(totals.count() / block_items))
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
+    places = totals.withColumn("block", block).withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1)
+    width = (places.agg(F.max("place")).first()[0] or 0) + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        yield from _pairs_of_items(*[rows[c].to_numpy().astype(np.int64) for c in ("user", "block", "place")], blocks, width, step)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, items = np.zeros(width * width, np.int32), {}
+        for batch in batches:
+            one, two = batch["one"][0].as_py(), batch["two"][0].as_py()
+            np.add.at(shared, pc.list_flatten(batch["cells"]).to_numpy().astype(np.int64), 1)
+            for row in np.flatnonzero(batch["places_one"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                of = lambda name: batch[name][row].values.to_numpy()
+                _add_lists(shared, width, (of("sizes_one"), of("sizes_two")), (of("places_one"), of("places_two")), step)
+            for row in np.flatnonzero(batch["items"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                items[batch["block"][row].as_py()] = tuple(batch[name][row].values.to_numpy() for name in ("items", "users"))
+        shared = shared.reshape(width, width)
+        if one == two:
+            # Each pair counts once, whichever form it came in.
+            shared = np.triu(shared, 1)
+            shared += shared.T.copy()
+        yield from _most_alike(shared, items[one], items[two], k)
+        if one != two:
+            yield from _most_alike(shared.T, items[two], items[one], k)
+
+    numbered = pairs.join(broadcast_if_small(places.select("item", "block", "place")), "item")
+    lists = "one int, two int, " + ", ".join(f"{c} array<int>" for c in DEALT)
+    dealt = numbered.select("user", "block", "place", F.pmod(F.xxhash64("user"), F.lit(slices)).alias("slice")).groupBy("slice").applyInArrow(deal, lists)
+    # Every two blocks also get the items that their tables stand for.
+    sorted_items = F.array_sort(F.collect_list(F.struct("item", "users")))
+    own = (places.groupBy("block").agg(sorted_items.alias("own")).select("block", F.col("own.item").alias("items"), F.col("own.users").alias("users"),
+                                                                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+           .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")).drop("other"))
+    found = dealt.unionByName(own, allowMissingColumns=True).groupBy("one", "two").applyInArrow(compare, "item long, other long, shared long, similarity double")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "other"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("item", "rank", "other", "shared", "similarity")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.operators.joins import broadcast_if_small
-from lessonlens.operators.similarity import scores_of_new_items, shared_users
+from lessonlens.operators.similarity import most_alike_items, scores_of_new_items
 from lessonlens.operators.split import complement
 from lessonlens.plans.catalog import is_eligible
 from lessonlens.plans.ratings import LATEST_SNAPSHOT, snapshot
@@ -63,19 +63,12 @@ def watched_together(activity: DataFrame, courses: DataFrame, k: int = RECOMMEND
     """For each of ``courses``, the ``k`` others among them whose viewers are most alike.
 
     Similarity is the share of people who watched both among those who watched either; equal ones go to
-    the smaller course. ``blocks`` goes to ``shared_users``.
+    the smaller course. ``blocks`` goes to ``most_alike_items``.
     """
     viewers = (activity.where(F.col("uid").isNotNull()).join(broadcast_if_small(courses), "course_id", "left_semi")
                .select(F.col("uid").alias("user"), F.col("course_id").alias("item")).distinct())
-    totals = viewers.groupBy("item").agg(F.count("*").alias("viewers"))
-    pairs = shared_users(viewers, **blocks)
-    for side in ("low", "high"):
-        pairs = pairs.join(totals.select(F.col("item").alias(side), F.col("viewers").alias(f"{side}_viewers")), side)
-    similarity = F.col("shared") / (F.col("low_viewers") + F.col("high_viewers") - F.col("shared"))
-    ends = lambda a, b: F.struct(F.col(a).alias("course_id"), F.col(b).alias("other_course_id"))
-    both = pairs.select(F.col("shared").alias("shared_viewers"), similarity.alias("similarity"), F.inline(F.array(ends("low", "high"), ends("high", "low"))))
-    rank = F.row_number().over(Window.partitionBy("course_id").orderBy(F.desc("similarity"), "other_course_id"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("course_id", "rank", "other_course_id", "shared_viewers", "similarity")
+    return most_alike_items(viewers, k, **blocks).select(
+        F.col("item").alias("course_id"), "rank", F.col("other").alias("other_course_id"), F.col("shared").alias("shared_viewers"), "similarity")
 
 
 def also_watched_courses(spark: SparkSession, data_dir: str, day: DateLike = LATEST_SNAPSHOT) -> DataFrame:

@@ -4,6 +4,9 @@ import random
 from collections import defaultdict
 from statistics import correlation, mean
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lessonlens.operators import similarity
@@ -102,3 +105,15 @@ def test_courses_watched_together_equal_plain_sets(spark, blocks):
         want += [(course, rank, other, shared, -s) for rank, (s, other, shared) in enumerate(alike, 1)]
     assert sorted(map(tuple, watched_together(activity, courses, **blocks).collect())) == sorted(want)
     assert watched_together(activity.limit(0), courses, **blocks).collect() == []
+
+
+def test_pairs_of_courses_take_little_room():
+    """A user's courses are neither copied for every block nor, if they are many, listed pair by pair."""
+    def room(users, courses, blocks=40):
+        user, block = np.repeat(np.arange(users), courses), np.tile(np.arange(courses) % blocks, users)
+        place = np.tile(np.arange(courses) // blocks, users)
+        dealt = pa.Table.from_batches(similarity._pairs_of_items(user, block, place, blocks, courses, 1000))
+        return sum(len(pc.list_flatten(dealt[name])) for name in similarity.DEALT)
+
+    assert room(500, 3) == 500 * 3
+    assert room(1, 2000) < 2000 * 45
