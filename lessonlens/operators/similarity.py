@@ -102,7 +102,8 @@ def _weighted(left: Block, right: Block, u: np.ndarray, v: np.ndarray, weight: n
         row = known[_spread(begin[v[some]], size)]
         keys, key = np.unique(np.repeat(u[some], size) * len(items) + number[row], return_inverse=True)
         each = np.repeat(weight[some], size)
-        sums = np.bincount(key, each * right.value[row], len(keys)), np.bincount(key, each, len(keys))
+        # Without any key, bincount would give integers.
+        sums = [np.bincount(key, x, len(keys)).astype(float) for x in (each * right.value[row], each)]
         new = ~np.isin(keys, had)
         out.append((left.ids[keys[new] // len(items)], items[keys[new] % len(items)], sums[0][new], sums[1][new]))
     return out

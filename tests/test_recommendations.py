@@ -70,6 +70,11 @@ def test_a_teacher_whom_everybody_had_is_spread_over_tasks(spark, monkeypatch):
     assert blocks < 400 * 2 / 5
 
 
+def test_blocks_without_similar_users_give_no_score(spark):
+    values = spark.createDataFrame([(1, 10, 0.1), (1, 11, 0.9), (2, 10, 0.9), (2, 11, 0.1), (2, 12, 0.5)], "user long, item long, value double")
+    assert similarity.scores_of_new_items(values).collect() == []
+
+
 def test_backtest_by_hand(spark):
     """Made-up users: 1 and 2 agree on teachers 1 and 2; 2 also had 3 and 4, so 1 is given these two."""
     before = spark.createDataFrame([(1, 1, 0.1), (1, 2, 0.9), (2, 1, 0.2), (2, 2, 0.8), (2, 3, 0.7), (2, 4, 0.6), (3, 1, None)], SCHEMA)
