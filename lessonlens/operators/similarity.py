@@ -7,7 +7,7 @@ users of a popular item are spread over all tasks, and no task holds more than t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,30 +50,35 @@ class Block:
         self.known = ~np.isnan(self.value)
 
 
-def correlations(left: Block, right: Block, least: float, step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of different users with a Pearson correlation above `least`: (left user, right user, correlation).
+def correlations(left: Block, right: Block, least: float, step: int = STEP) -> tuple[np.ndarray, ...]:
+    """Pairs of different users with a Pearson correlation above `least`: (left user, right user, correlation, items).
 
     It is taken over the items with values of both. There must be two at least, and neither
-    user's values there may all be equal.
+    user's values there may all be equal. `items` has the two smallest of these items, a row for each pair.
     """
     mine = np.flatnonzero(left.known)
     theirs = np.flatnonzero(right.known)
     theirs = theirs[np.argsort(right.item[theirs], kind="stable")]
     first, last = (np.searchsorted(right.item[theirs], left.item[mine], side) for side in ("left", "right"))
     shared = last - first
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 2), np.int64))]
     # A user is never cut, so all of a pair's items are at hand at once.
     for a, b in _slices(np.bincount(left.user[mine], shared, len(left.ids)), step):
         some = slice(*np.searchsorted(left.user[mine], (a, b)))
         one, other = np.repeat(mine[some], shared[some]), theirs[_spread(first[some], shared[some])]
         pair = left.user[one] * len(right.ids) + right.user[other]
         order = np.argsort(pair, kind="stable")
-        pair, sides = pair[order], [left.value[one][order], right.value[other][order]]
+        pair = pair[order]
+        again = pair[1:] == pair[:-1]
+        # Most pairs share one item only.
+        several = np.append(again, False) | np.append(False, again) if len(pair) else np.zeros(0, bool)
+        pair, order = pair[several], order[several]
         if not len(pair):
             continue
+        one, sides = one[order], [left.value[one[order]], right.value[other[order]]]
         cuts = np.append(0, np.flatnonzero(np.diff(pair)) + 1)
         count = np.diff(np.append(cuts, len(pair)))
-        varies = count > 1
+        varies = np.ones(len(cuts), bool)
         for k, x in enumerate(sides):
             varies &= np.maximum.reduceat(x, cuts) - np.minimum.reduceat(x, cuts) > EQUAL
             sides[k] = x - np.repeat(np.add.reduceat(x, cuts) / count, count)
@@ -82,7 +87,8 @@ def correlations(left: Block, right: Block, least: float, step: int = STEP) -> t
             value = np.add.reduceat(x * y, cuts) / np.sqrt(np.add.reduceat(x * x, cuts) * np.add.reduceat(y * y, cuts))
         u, v = np.divmod(pair[cuts], len(right.ids))
         stays = varies & (left.ids[u] != right.ids[v]) & (np.nan_to_num(value) > least)
-        found.append((u[stays], v[stays], value[stays]))
+        cuts = cuts[stays]
+        found.append((u[stays], v[stays], value[stays], np.stack([left.item[one[cuts]], left.item[one[cuts + 1]]], 1)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -109,6 +115,12 @@ def _weighted(left: Block, right: Block, u: np.ndarray, v: np.ndarray, weight: n
     return out
 
 
+def _part(a, b, parts: int, mod: Callable):
+    """The part of two items, from columns or arrays alike; no product leaves 64 bits."""
+    prime = 2 ** 31 - 1
+    return mod(mod(mod(a, prime) * 1_103_515_245 + mod(b, prime) * 377_351_711, prime), parts)
+
+
 def scores_of_new_items(values: DataFrame, least: float = 1e-9, block_users: int = BLOCK_USERS, step: int = STEP) -> DataFrame:
     """Each user's score for every item that is new to them: user, item, score.
 
@@ -116,14 +128,25 @@ def scores_of_new_items(values: DataFrame, least: float = 1e-9, block_users: int
     which may be null. A score is the mean value among the users whose correlation with the user is
     above `least`, weighted by it. Items that none of them has a value for have no score.
 
-    Every two blocks of users meet in one task, which compares only those who share items; sums of
-    a user and item are added up across tasks.
+    A correlation takes two items that both users have values for. So users go to the parts that their
+    pairs of items are dealt to, and meet only there; two who share more count in the part of
+    their two smallest items. A part of many users is cut into blocks, every two of which meet in one task.
     """
-    users = values.groupBy("user").agg(F.collect_list("item").alias("items"), F.collect_list(F.coalesce("value", F.lit(float("nan")))).alias("values"))
-    blocks = max(1, math.ceil(values.select("user").distinct().count() / block_users))
-    own = F.pmod(F.xxhash64("user"), F.lit(blocks)).cast("int")
-    dealt = users.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "user", "items", "values", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    listed = F.array_sort(F.collect_list(F.struct("item", F.coalesce("value", F.lit(float("nan"))).alias("value"))))
+    known = F.transform(F.filter("had", lambda x: ~F.isnan(x["value"])), lambda x: x["item"])
+    users = values.groupBy("user").agg(listed.alias("had")).withColumn("known", known).withColumn("n", F.size("known").cast("long"))
+    combined = F.col("n") * (F.col("n") - 1) / 2
+    parts = max(1, math.ceil(2 * (users.agg(F.sum(combined)).first()[0] or 0) / block_users))
+    mod = lambda x, by: F.pmod(x, F.lit(by).cast("long"))
+    pairs = F.flatten(F.transform("known", lambda x, k: F.transform(F.slice("known", k + 2, F.size("known")), lambda y: _part(x, y, parts, mod))))
+    # A user with more pairs than there are parts may well go to all of them.
+    own_parts = F.when(combined < parts, F.array_distinct(pairs)).otherwise(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    placed = (users.where(F.col("n") > 1).select("user", F.col("had.item").alias("items"), F.col("had.value").alias("values"), F.explode(own_parts).alias("part")))
+    blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / block_users).alias("blocks"))
+    own = F.pmod(F.xxhash64("user"), F.col("blocks")).cast("int")
+    dealt = (placed.join(broadcast_if_small(blocks), "part").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
+             .select("user", "items", "values", "own", "part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
     def compare(rows: pa.Table) -> pa.Table:
         sides = []
@@ -135,14 +158,16 @@ def scores_of_new_items(values: DataFrame, least: float = 1e-9, block_users: int
         left, right = sides
         out = []
         if len(left.ids) and len(right.ids):
-            u, v, weight = correlations(left, right, least, step)
+            u, v, weight, items = correlations(left, right, least, step)
+            here = _part(items[:, 0], items[:, 1], parts, np.mod) == rows["part"][0].as_py()
+            u, v, weight = u[here], v[here], weight[here]
             out += _weighted(left, right, u, v, weight, step)
             if rows["low"][0] != rows["high"][0]:
                 out += _weighted(right, left, v, u, weight, step)
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2
         return pa.Table.from_arrays([pa.array(c) for c in columns], [c.split(" ")[0] for c in SCORED.split(", ")])
 
-    found = dealt.groupBy("low", "high").applyInArrow(compare, SCORED)
+    found = dealt.groupBy("low", "high", "part").applyInArrow(compare, SCORED)
     return found.groupBy("user", "item").agg((F.sum("weighted") / F.sum("weight")).alias("score"))
 
 

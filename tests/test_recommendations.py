@@ -70,6 +70,15 @@ def test_a_teacher_whom_everybody_had_is_spread_over_tasks(spark, monkeypatch):
     assert blocks < 400 * 2 / 5
 
 
+def test_users_meet_only_where_they_share_two_teachers(spark):
+    """300 pairs of users with teachers of their own: copies of users stay as few, however many blocks they would fill."""
+    values = spark.range(600).selectExpr("id as user", "explode(array(2 * floor(id / 2), 2 * floor(id / 2) + 1)) as item", "cast(item % 2 as double) as value")
+    scores = similarity.scores_of_new_items(values.unionAll(values.selectExpr("user", "10000 + user as item", "0.5D")), block_users=4)
+    assert sorted(map(tuple, scores.collect())) == [(u, 10000 + (u ^ 1), 0.5) for u in range(600)]
+    dealt = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow [low" in dealt and "part" in dealt.split("FlatMapGroupsInArrow [low")[1].split("]")[0]
+
+
 def test_blocks_without_similar_users_give_no_score(spark):
     values = spark.createDataFrame([(1, 10, 0.1), (1, 11, 0.9), (2, 10, 0.9), (2, 11, 0.1), (2, 12, 0.5)], "user long, item long, value double")
     assert similarity.scores_of_new_items(values).collect() == []
