@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlens.operators.joins import broadcast_if_small
+from lessonlens.operators.joins import broadcast_if_small, task_count
 from lessonlens.plans.catalog import is_eligible
 from lessonlens.sources.tables import read_table
 
@@ -65,9 +65,12 @@ def peak_viewers(activity: DataFrame, slots: int = 96) -> DataFrame:
     A user's overlapping views of a course are one. What is left is cut at midnight, and starts
     and ends are added up along each day. A day is dealt to ``slots`` pieces: the number watching
     when a piece begins comes from the sums of those before, so no task has to walk a whole day.
+    The number of tasks grows with the records, so each sorts a bounded number.
     """
+    tasks = task_count(activity)
+    day, slot = ["course_id", "watch_day"], ["course_id", "watch_day", "slot"]
     ends = F.timestamp_add("SECOND", "duration", "start_time")
-    views = activity.where(F.col("uid").isNotNull() & (F.col("duration") > 0)).select("course_id", "uid", F.col("start_time").alias("start"), ends.alias("end"))
+    views = activity.where(F.col("uid").isNotNull() & (F.col("duration") > 0)).select("course_id", "uid", F.col("start_time").alias("start"), ends.alias("end")).repartition(tasks, "course_id", "uid")
     own = Window.partitionBy("course_id", "uid").orderBy("start", "end")
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     stretches = (views.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn("stretch", F.sum("new").over(own))
@@ -78,16 +81,16 @@ def peak_viewers(activity: DataFrame, slots: int = 96) -> DataFrame:
     daily = (stretches.withColumn("watch_day", F.explode(F.sequence(F.to_date("start"), last)))
              .select("course_id", "watch_day", F.greatest("start", midnight(0)).alias("start"), F.when(F.col("end") < midnight(1), F.col("end")).alias("end")))
     change = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("change"))
-    changes = (daily.select("course_id", "watch_day", F.inline(F.array(change("start", 1), change("end", -1)))).where(F.col("at").isNotNull())
-               .groupBy("course_id", "watch_day", "at").agg(F.sum("change").alias("change")))
     second = F.hour("at") * 3600 + F.minute("at") * 60 + F.floor(F.second("at"))
-    changes = changes.withColumn("slot", F.floor(second * slots / 86400))
-    day, slot = ["course_id", "watch_day"], ["course_id", "watch_day", "slot"]
+    changes = (daily.select(*day, F.inline(F.array(change("start", 1), change("end", -1)))).where(F.col("at").isNotNull())
+               .withColumn("slot", F.floor(second * slots / 86400)).repartition(tasks, *slot)
+               .groupBy(*slot, "at").agg(F.sum("change").alias("change")))
     earlier = F.sum("change").over(Window.partitionBy(*day).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
-    begun = changes.groupBy(*slot).agg(F.sum("change").alias("change")).select(*slot, F.coalesce(earlier, F.lit(0)).alias("begun"))
-    watching = changes.join(begun, slot).withColumn("viewers", F.col("begun") + F.sum("change").over(Window.partitionBy(*slot).orderBy("at")))
+    begun = changes.groupBy(*slot).agg(F.sum("change").alias("change")).repartition(tasks, *day).select(*slot, F.coalesce(earlier, F.lit(0)).alias("begun"))
+    watching = changes.join(begun.repartition(tasks, *slot), slot).withColumn("viewers", F.col("begun") + F.sum("change").over(Window.partitionBy(*slot).orderBy("at")))
     best = F.min(F.struct((-F.col("viewers")).alias("fewest"), "at"))
-    return watching.groupBy(*day).agg(best.alias("best")).select(*day, (-F.col("best.fewest")).alias("peak_viewers"), F.col("best.at").alias("peak_at"))
+    in_slot = watching.groupBy(*slot).agg(best.alias("best")).select(*day, (-F.col("best.fewest")).alias("viewers"), F.col("best.at").alias("at"))
+    return in_slot.repartition(tasks, *day).groupBy(*day).agg(best.alias("best")).select(*day, (-F.col("best.fewest")).alias("peak_viewers"), F.col("best.at").alias("peak_at"))
 
 
 def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from lessonlens.operators import joins
+from lessonlens.plans import viewing
 from lessonlens.plans.viewing import peak_viewers, rolling_viewers, with_catalog_entry
 
 D, T = dt.date, dt.datetime
@@ -72,3 +74,11 @@ def test_peaks_of_a_popular_course(spark):
     for slots in (1, 96):
         got = peak_viewers(spark.createDataFrame(rows, SCHEMA), slots).collect()
         assert {(r[0], r[1]): (r[2], r[3]) for r in got} == want
+
+
+def test_tasks_grow_with_the_records(spark, monkeypatch):
+    """A task's share stays bounded: more records are dealt to more tasks, in every step of the peaks."""
+    assert joins.task_count(spark.range(5000), rows=100) == 50
+    monkeypatch.setattr(viewing, "task_count", lambda df: 37)
+    plan = peak_viewers(spark.createDataFrame([view(1, 7, T(2017, 5, 1, 10), 3600)], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [course_id") >= 4 and plan.count("], 37") >= 4
