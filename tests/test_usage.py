@@ -151,3 +151,17 @@ def test_a_later_start_adds_the_missed_days_only(spark, sf_dir, tmp_path):
     kept = spark.read.parquet(folder).select(*usage.REPORT_COLUMNS)
     assert kept.where("report_date < '2017-07-02'").exceptAll(rows("2017-07-02")).count() == 0
     assert kept.where("report_date >= '2017-07-02'").exceptAll(rows("2017-07-05")).count() == 0
+
+
+def test_people_are_counted_in_tasks_that_grow_in_number(spark, monkeypatch):
+    """A person's rows of a period meet in one task, and more rows get more tasks."""
+    monkeypatch.setattr(usage, "task_count", lambda df: 37)
+    day = dt.date(2017, 7, 4)
+    snapshots = spark.createDataFrame([(1, 1, "a", 1, 1, dt.datetime(2017, 7, 4), day)],
+                                      "course_id long, term_id int, subject string, play_type int, commodity_status int, updated_at timestamp_ntz, day date")
+    activity = spark.createDataFrame([(5, 1, 101, 60, day), (5, 1, 102, 60, day), (None, 1, 101, 60, day), (6, 1, None, None, day)],
+                                     "uid long, course_id long, lesson_id long, duration long, day date")
+    report = usage.usage_report(snapshots, activity, [calendars.Period(day, day, day, day)])
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [report_date") == 2 and plan.count("], 37") == 2
+    assert {(r["users"], r["total_minutes"], r["user_courses"], r["user_lessons"]) for r in report.collect()} == {(2, 3.0, 2, 2)}
