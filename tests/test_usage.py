@@ -5,7 +5,10 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from lessonlens.functions.columns import SUBTOTAL_LABEL
+from lessonlens.operators.joins import spread_join
 from lessonlens.plans import calendars, usage
 from lessonlens.sources.sinks import drop_partitions, overwrite_partitions, partition_counts
 
@@ -165,3 +168,24 @@ def test_people_are_counted_in_tasks_that_grow_in_number(spark, monkeypatch):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression [report_date") == 2 and plan.count("], 37") == 2
     assert {(r["users"], r["total_minutes"], r["user_courses"], r["user_lessons"]) for r in report.collect()} == {(2, 3.0, 2, 2)}
+
+
+def test_a_large_catalog_gives_the_same_report(spark, tables, monkeypatch):
+    """Too large to broadcast, the catalog meets the viewing rows in a shuffled join of many tasks."""
+    expected = _report(spark, tables)
+    joins = []
+    monkeypatch.setattr(usage, "is_small", lambda df: False)
+    monkeypatch.setattr(usage, "spread_join", lambda *args: joins.append(args) or spread_join(*args))
+    assert _report(spark, tables) == expected and len(joins) == 1
+
+
+def test_rows_of_one_key_are_joined_in_several_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    rows = spark.range(4000).select(F.least(F.lit(7), F.col("id") + 7).alias("course_id"), F.col("id").alias("uid"))
+    listed = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c")], "course_id int, subject string")
+    joined = spread_join(rows, listed, ["course_id"], "uid", 16)
+    assert joined.columns == ["course_id", "uid", "subject"]
+    assert joined.groupBy("subject").agg(F.count_distinct("uid")).orderBy("subject").collect() == [("a", 4000), ("b", 4000)]
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 4000
