@@ -3,6 +3,7 @@ calendars, and partition writes that are idempotent and never leave stale period
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -189,3 +190,22 @@ def test_rows_of_one_key_are_joined_in_several_tasks(spark):
     assert joined.groupBy("subject").agg(F.count_distinct("uid")).orderBy("subject").collect() == [("a", 4000), ("b", 4000)]
     sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 4 and max(sizes) < 4000
+
+
+def test_people_are_counted_once_in_every_group():
+    """All levels from one task's rows: repeats, a lesson of two courses, null lessons and subjects; in any batches."""
+    day, later = dt.date(2017, 7, 4), dt.date(2017, 7, 5)
+    rows = [(day, "g1", "a", 5, 1, 101), (day, "g1", "a", 5, 1, 101), (day, "g1", "b", 5, 2, 101), (day, "g2", "a", 5, 1, 101),
+            (day, "g1", "a", 6, 1, None), (day, "g1", None, 6, 3, 0), (later, "g1", "a", 5, 1, 2 ** 60 + 1), (later, "g1", "a", 5, 1, 2 ** 60)]
+    schema = pa.schema([("report_date", pa.date32()), ("grade", pa.string()), ("subject", pa.string()),
+                        ("uid", pa.int64()), ("course_id", pa.int64()), ("lesson_id", pa.int64())])
+    table = pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    expected = {
+        (day, 0, "g1", "a"): (2, 2, 1), (day, 0, "g1", "b"): (1, 1, 1), (day, 0, "g2", "a"): (1, 1, 1), (day, 0, "g1", None): (1, 1, 1),
+        (day, 1, "g1", None): (2, 4, 2), (day, 1, "g2", None): (1, 1, 1),
+        (day, 2, None, "a"): (2, 2, 1), (day, 2, None, "b"): (1, 1, 1), (day, 2, None, None): (1, 1, 1),
+        (later, 0, "g1", "a"): (1, 1, 2), (later, 1, "g1", None): (1, 1, 2), (later, 2, None, "a"): (1, 1, 2)}
+    for size in (3, 100):
+        found = [tuple(r.values()) for b in usage.count_people(iter(table.to_batches(size))) for r in b.to_pylist()]
+        assert len(found) == len(expected) and {r[:4]: r[4:] for r in found} == expected
+    assert list(usage.count_people(iter([]))) == []
