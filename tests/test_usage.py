@@ -209,3 +209,15 @@ def test_people_are_counted_once_in_every_group():
         found = [tuple(r.values()) for b in usage.count_people(iter(table.to_batches(size))) for r in b.to_pylist()]
         assert len(found) == len(expected) and {r[:4]: r[4:] for r in found} == expected
     assert list(usage.count_people(iter([]))) == []
+
+
+def test_a_table_is_copied_in_many_tasks(spark):
+    """One partition of a large table would hold all copies of all of its rows."""
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    listed = spark.range(1000).withColumnRenamed("id", "course_id").coalesce(1)
+    rows = spark.range(1000).select(F.col("id").alias("course_id"), F.col("id").alias("uid"))
+    joined = spread_join(rows, listed, ["course_id"], "uid", 16)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    copied = plan[plan.index("Generate explode"):]
+    assert "Repartition 16, true" in copied and joined.count() == 1000
