@@ -221,3 +221,15 @@ def test_a_table_is_copied_in_many_tasks(spark):
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     copied = plan[plan.index("Generate explode"):]
     assert "Repartition 16, true" in copied and joined.count() == 1000
+
+
+def test_viewing_rows_are_dealt_before_they_get_the_names_of_their_groups(spark, tables):
+    """Otherwise the tasks that read files join the catalog, too, and every row is shuffled with two names."""
+    day = D(2017, 3, 1)
+    plan = usage.usage_report(*tables, [calendars.Period(day, day, day, day)])._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    depth = [len(x) - len(x.lstrip(" :+-")) for x in lines]
+    start = next(i for i, x in enumerate(lines) if "RepartitionByExpression [report_date" in x and "uid#" in x)
+    end = next((i for i in range(start + 1, len(lines)) if depth[i] <= depth[start]), len(lines))
+    dealt = "\n".join(lines[start:end])
+    assert "lesson_id#" in dealt and "grade#" not in dealt and "subject#" not in dealt
