@@ -142,7 +142,7 @@ def usage_report_stream(spark: SparkSession, data_dir: str, periods: list[Period
          .partitionBy("report_date").parquet(report_path))
 
     def mark_complete() -> None:
-        spark.createDataFrame([(len(periods),)], "periods int").write.mode("overwrite").parquet(complete_path)
+        spark.range(1, numPartitions=1).select(F.lit(len(periods)).alias("periods")).write.mode("overwrite").parquet(complete_path)
 
     def covering(days: set[dt.date]) -> list[Period]:
         return [p for p in periods if any(p.period_start <= d <= p.period_end for d in days)]

@@ -69,6 +69,7 @@ def test_usage_stream_resumes_and_updates_late_days(spark, sf_dir, arriving, tmp
     land("course_snapshot", False)
     land("course_activity", False)  # the later half arrives first
     jobs.usage_report_daily_stream(spark, root, work)
+    assert len(list((tmp_path / "work/complete").glob("part-*"))) == 1  # its one row takes one task
     land("course_activity", True)
     got = jobs.usage_report_daily_stream(spark, root, work)
     periods = daily_periods("2017-01-01", "2017-07-05")
